@@ -12,12 +12,15 @@ from datetime import datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelscope import rubric
 from reelscope.operators.current import latest_per_key
 
-RESULTS_SCHEMA = StructType.fromDDL(rubric.RESULTS_DDL)
+RESULTS_SCHEMA = StructType(
+    [StructField("video_id", LongType())]
+    + [StructField(f, StringType() if f == rubric.TEXT_FIELD else LongType()) for f in rubric.FIELDS]
+)
 
 
 def write_table(df: DataFrame, path: str, mode: str) -> None:
