@@ -14,11 +14,14 @@ from reelscope import rubric
 from reelscope.functions.ids import strict_long
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order`` tuple, all columns kept."""
-    others = [c for c in df.columns if c != key]
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
+    """One row per ``key`` (a column or list of columns): the row with the greatest ``order``
+    tuple, all columns kept."""
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_w")
-    return df.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in others]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
+    return picked.select(*df.columns)
 
 
 def latest_metadata_snapshot(metadata: DataFrame) -> DataFrame:

@@ -465,6 +465,24 @@ s AS (SELECT config_id, metric, count(*) AS n, covar_pop(rx, ry) AS c, stddev_po
       FROM ranked GROUP BY config_id, metric)
 SELECT config_id, metric, CAST(n AS BIGINT) AS n, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN c / (sx * sy) END AS rho FROM s"""
 
+STREAM_MEDIA_DISCOVERY = f"""
+SELECT path, {_batch()} AS batch, {_video_id('path')} AS video_id FROM media_manifest
+WHERE starts_with(path, 'clips/') AND ends_with(lower(path), '.mp4')"""
+
+STREAM_SCORING_HEALTH = f"""
+WITH {RECORDS_CTE}
+SELECT time_bucket(INTERVAL 15 MINUTE, scored_at) AS window_start, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(error) AS BIGINT) AS errors, CAST(count(*) FILTER (WHERE status = 'bad_json') AS BIGINT) AS bad_json,
+  CAST(count(*) FILTER (WHERE status = 'bad_id') AS BIGINT) AS bad_id,
+  CAST(count(*) FILTER (WHERE status = 'accepted') AS BIGINT) AS accepted
+FROM records GROUP BY 1"""
+
+STREAM_DAILY_UPLOADS = f"""
+WITH {SNAPSHOT_CTE},
+d AS (SELECT CAST(timezone('UTC', try_strptime(createTimeISO, '%Y-%m-%dT%H:%M:%S.%gZ')) AS DATE) AS day, lang, video_plays FROM snapshot)
+SELECT day, lang, CAST(count(*) AS BIGINT) AS videos, CAST(sum(video_plays) AS BIGINT) AS total_plays
+FROM d WHERE day IS NOT NULL GROUP BY day, lang"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "list_batches": LIST_BATCHES,
@@ -521,4 +539,10 @@ REFERENCE_SQL: dict[str, str] = {
     "inter_rater_agreement": INTER_RATER_AGREEMENT,
     "label_confusion_matrix": LABEL_CONFUSION_MATRIX,
     "model_human_spearman": MODEL_HUMAN_SPEARMAN,
+    "stream_media_discovery": STREAM_MEDIA_DISCOVERY,
+    "stream_response_ingest": INGEST_SAVED_RESPONSES,
+    "stream_scoring_health": STREAM_SCORING_HEALTH,
+    "stream_latest_metadata": LATEST_METADATA_SNAPSHOT,
+    "stream_label_agreement": LABEL_AGREEMENT,
+    "stream_daily_uploads": STREAM_DAILY_UPLOADS,
 }

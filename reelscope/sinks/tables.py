@@ -99,11 +99,15 @@ class VersionedTable:
         v = self.current_version()
         return None if v is None else self.spark.read.parquet(f"{self.root}/data/v={v:08d}")
 
-    def merge(self, updates: DataFrame, key: str, order: list[str]) -> DataFrame:
+    def merge(self, updates: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
         """Merge ``updates`` keeping, per ``key``, the row with the greatest ``order`` tuple."""
         current = self.read()
         rows = updates if current is None else current.unionByName(updates.select(*current.columns))
-        merged = latest_per_key(rows, key, order)
+        return self.replace(latest_per_key(rows, key, order))
+
+    def replace(self, state: DataFrame) -> DataFrame:
+        """Commit ``state`` as the next version and return it read back."""
+        merged = state
         version = (self.current_version() or 0) + 1
         write_table(merged, f"{self.root}/data/v={version:08d}", "overwrite")
         entry = self.spark.range(1).select(

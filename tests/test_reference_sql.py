@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from reelscope.plans import audits, engagement, ingest, labels, pipeline, sinks, star
+from reelscope.plans import audits, engagement, ingest, labels, pipeline, sinks, star, streams
 from reelscope.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
@@ -67,6 +67,12 @@ JOBS = {
     "inter_rater_agreement": labels.inter_rater_agreement,
     "label_confusion_matrix": labels.label_confusion_matrix,
     "model_human_spearman": labels.model_human_spearman,
+    "stream_media_discovery": streams.stream_media_discovery,
+    "stream_response_ingest": streams.stream_response_ingest,
+    "stream_scoring_health": streams.stream_scoring_health,
+    "stream_latest_metadata": streams.stream_latest_metadata,
+    "stream_label_agreement": streams.stream_label_agreement,
+    "stream_daily_uploads": streams.stream_daily_uploads,
 }
 
 
