@@ -83,3 +83,8 @@ def test_every_reference_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf001, name):
     assert_same(JOBS[name](spark, sf001), REFERENCE_SQL[name], sf001)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), REFERENCE_SQL[name], odd)
