@@ -41,15 +41,17 @@ def field_value(obj: Column, field: str) -> Column:
     return F.try_variant_get(obj, f"$.{field}", "variant")
 
 
-def lenient_integer(value: Column) -> Column:
+def lenient_integer(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """Convert a VARIANT answer value to BIGINT by the lenient rules of the scoring job.
 
     Strings: 'true'/'false' in any case (unpadded) give 1/0; a sign and ASCII digits, padding
     allowed, give that integer; anything else is NULL. Booleans give 1/0, numbers are truncated
     toward zero, and null, lists, objects and out-of-range numbers are NULL. No range check.
+    ``kind`` (``schema_of_variant``) and ``text`` (the value read as a string) can be passed in when
+    already computed.
     """
-    kind = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
+    kind = F.schema_of_variant(value) if kind is None else kind
+    text = F.try_variant_get(value, "$", "string") if text is None else text
     from_text = (
         F.when(F.lower(text) == "true", F.lit(1).cast("bigint"))
         .when(F.lower(text) == "false", F.lit(0).cast("bigint"))
@@ -63,12 +65,13 @@ def lenient_integer(value: Column) -> Column:
     )
 
 
-def description_text(value: Column) -> Column:
+def description_text(value: Column, kind: Column | None = None, text: Column | None = None) -> Column:
     """The free-text field: a JSON string as it is, 'N/A' when missing or null, else compact JSON."""
-    kind = F.schema_of_variant(value)
+    kind = F.schema_of_variant(value) if kind is None else kind
+    text = F.try_variant_get(value, "$", "string") if text is None else text
     return (
         F.when(value.isNull() | (kind == "VOID"), F.lit(MISSING_TEXT))
-        .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        .when(kind == "STRING", text)
         .otherwise(F.to_json(value))
     )
 

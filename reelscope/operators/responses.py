@@ -26,7 +26,7 @@ RECORD_COLUMNS = ("response_id", "path", "scored_at", "attempts", "error", "raw_
 
 def distinct_records(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``; stored copies of a record are identical."""
-    return responses.dropDuplicates(["response_id"])
+    return responses.select(*RECORD_COLUMNS).dropDuplicates(["response_id"])
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -43,17 +43,29 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def typed_fields(obj_col: str = "_obj") -> list:
-    """The 12 rubric columns read from a parsed answer object, in answer order."""
+def with_typed_fields(df: DataFrame, obj_col: str = "_obj") -> DataFrame:
+    """Add the 12 rubric columns read from the parsed answer ``obj_col`` (and drop it).
+
+    The work is staged over three projections: each field's value, then its kind and text, then
+    the typed column. Spark keeps a projection of its own for an expensive expression used more than
+    once, so every variant lookup runs once per field instead of once per branch that uses it.
+    """
+    keep = [c for c in df.columns if c != obj_col]
     obj = F.col(obj_col)
-    cols = []
-    for field in rubric.FIELDS:
-        value = field_value(obj, field)
-        if field == rubric.TEXT_FIELD:
-            cols.append(description_text(value).alias(field))
-        else:
-            cols.append(lenient_integer(value).alias(field))
-    return cols
+    n = len(rubric.FIELDS)
+    values = df.select(*keep, *[field_value(obj, f).alias(f"_v{i}") for i, f in enumerate(rubric.FIELDS)])
+    described = values.select(
+        *keep,
+        *[F.col(f"_v{i}") for i in range(n)],
+        *[F.schema_of_variant(f"_v{i}").alias(f"_k{i}") for i in range(n)],
+        *[F.try_variant_get(f"_v{i}", "$", "string").alias(f"_s{i}") for i in range(n)],
+    )
+    typed = []
+    for i, field in enumerate(rubric.FIELDS):
+        v, k, t = F.col(f"_v{i}"), F.col(f"_k{i}"), F.col(f"_s{i}")
+        expr = description_text(v, k, t) if field == rubric.TEXT_FIELD else lenient_integer(v, k, t)
+        typed.append(expr.alias(field))
+    return described.select(*keep, *typed)
 
 
 def classify_records(responses: DataFrame) -> DataFrame:
@@ -74,10 +86,10 @@ def classify_records(responses: DataFrame) -> DataFrame:
         .when(F.col("_obj").isNull(), "bad_json")
         .otherwise("accepted")
     )
-    return records.select(
-        "response_id", "path", "scored_at", "attempts", "error", "video_id",
-        status.alias("status"), *typed_fields(),
+    statused = records.select(
+        "response_id", "path", "scored_at", "attempts", "error", "video_id", status.alias("status"), "_obj"
     )
+    return with_typed_fields(statused)
 
 
 def split_results(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,7 +115,7 @@ def normalize_analysis(responses: DataFrame) -> DataFrame:
     """Each valid answer projected onto the 12 typed rubric columns, keyed by ``response_id``."""
     obj = answer_object(F.col("raw_response"))
     parsed = distinct_records(responses).select("response_id", obj.alias("_obj"))
-    return parsed.where(F.col("_obj").isNotNull()).select("response_id", *typed_fields())
+    return with_typed_fields(parsed.where(F.col("_obj").isNotNull()))
 
 
 def coerce_ratings(responses: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from reelscope.operators import engagement as E
 from reelscope.operators import profiles as P
 from reelscope.operators.current import keyed_snapshot
 from reelscope.plans.common import Tables
+from reelscope.session import shared_dir
 
 
 def approx_distinct_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +24,7 @@ def approx_plays_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_rating_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spearman's rho of the focus ratings with plays, from approximate ranks."""
+    shared_dir(spark)
     points = E.rating_engagement_points(Tables(spark, tables_dir).fact()).checkpoint()
     rows = []
     for rating in ("unexpectedness", "intensity"):
@@ -39,10 +41,12 @@ def approx_top_creators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def content_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     """k-means content profiles of scored videos with their engagement."""
     t = Tables(spark, tables_dir)
+    shared_dir(spark)
     return P.content_profile_clusters(t.current(), keyed_snapshot(t.video_metadata), k=k)
 
 
 def spearman_bootstrap_interval(spark: SparkSession, tables_dir: str, replicates: int = 200) -> DataFrame:
     """Bootstrap interval of the unexpectedness-versus-plays rank correlation."""
+    shared_dir(spark)
     points = E.rating_engagement_points(Tables(spark, tables_dir).fact()).checkpoint()
     return P.spearman_bootstrap_interval(points, replicates=replicates)

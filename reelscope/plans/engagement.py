@@ -12,6 +12,7 @@ from reelscope.operators import engagement as E
 from reelscope.operators.current import keyed_snapshot
 from reelscope.operators.star import dim_lang
 from reelscope.plans.common import Tables
+from reelscope.session import shared_dir
 
 
 def engagement_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,8 +36,13 @@ def rating_engagement_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_engagement_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spearman's rho of each focus rating against each measure."""
-    return E.rating_engagement_spearman(E.rating_engagement_points(Tables(spark, tables_dir).fact()))
+    """Spearman's rho of each focus rating against each measure.
+
+    The rank computation reads the per-video points several times, so they are checkpointed once.
+    """
+    shared_dir(spark)
+    points = E.rating_engagement_points(Tables(spark, tables_dir).fact()).checkpoint()
+    return E.rating_engagement_spearman(points)
 
 
 def rating_engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
