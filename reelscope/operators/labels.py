@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelscope import rubric
 from reelscope.functions.stats import spearman
+from reelscope.session import shared_dir
 
 
 def clean_labels(human_labels: DataFrame) -> DataFrame:
@@ -183,6 +184,7 @@ def rater_consensus(human_labels: DataFrame, max_iter: int = 20, tol: float = 1e
     Returns (consensus: ``video_id, metric, consensus, raters, iterations``,
     raters: ``rater_id, reliability, n_labels, mse``).
     """
+    shared_dir(human_labels.sparkSession)
     h = clean_labels(human_labels).where(F.col("label").isNotNull())
     latest = h.groupBy("video_id", "metric", "rater_id").agg(
         F.max_by("label", "labeled_at").cast("double").alias("label")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelscope import rubric
 from reelscope.functions.stats import spearman
+from reelscope.session import shared_dir
 
 
 def content_profile_clusters(current: DataFrame, snapshot: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
@@ -24,6 +25,7 @@ def content_profile_clusters(current: DataFrame, snapshot: DataFrame, k: int = 6
     rows = current.select("video_id", *ratings).dropna(subset=ratings).join(
         snapshot.select("video_id", "video_plays"), "video_id", "left"
     )
+    shared_dir(current.sparkSession)
     features = VectorAssembler(inputCols=ratings, outputCol="_features").transform(
         rows.select("video_id", "video_plays", *[F.col(r).cast("double").alias(r) for r in ratings])
     ).checkpoint()

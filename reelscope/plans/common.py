@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.operators.current import current_results, latest_metadata_snapshot
 from reelscope.operators.responses import accepted_results, classify_records
 from reelscope.operators.star import dim_lang, fact_rows
-from reelscope.session import read_table, use_utc
+from reelscope.session import read_table, shared_dir, use_utc
 
 
 class Tables:
@@ -15,6 +15,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         use_utc(spark)
+        shared_dir(spark)
         self.spark = spark
         self.dir = tables_dir
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.operators import responses as R
 from reelscope.plans.common import Tables
 from reelscope.sources import media as M
+from reelscope.session import fresh_path
 from reelscope.sources.metadata import scan_metadata as _scan_metadata
 
 
@@ -50,12 +51,24 @@ def normalize_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.normalize_analysis(Tables(spark, tables_dir).model_responses)
 
 
-def split_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct scoring record with its status: accepted or the first failing reason."""
-    c = Tables(spark, tables_dir).classified()
-    return c.select("response_id", "path", "video_id", "status", "error")
+def split_results(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every distinct scoring record with its status: accepted or the first failing reason.
 
+    Rejected records, with their reason, are written to the ``quarantine`` table (a fresh folder
+    under the shared checkpoint location when omitted).
+    """
+    classified = Tables(spark, tables_dir).classified().checkpoint()
+    _, rejected = R.split_results(classified)
+    rejected.write.mode("append").parquet(quarantine or fresh_path(spark, "quarantine"))
+    return classified.select("response_id", "path", "video_id", "status", "error")
 
-def ingest_saved_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed results rows of every accepted saved answer, over all batches."""
-    return Tables(spark, tables_dir).results()
+
+def ingest_saved_responses(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Append the accepted rows of all saved answers to ``<target>/ai_results`` (created with the
+    13-column schema if absent; a NULL id refuses the batch) and keep rejects with their reason in
+    ``<target>/rejects``. Returns the appended results, read back."""
+    from reelscope.plans.sinks import ingest_into
+
+    target = target or fresh_path(spark, "ingest")
+    classified = Tables(spark, tables_dir).classified().checkpoint()
+    return ingest_into(classified, target)

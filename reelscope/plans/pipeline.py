@@ -11,7 +11,7 @@ from reelscope.operators.current import latest_per_key
 from reelscope.operators.responses import classify_records
 from reelscope.plans.common import Tables
 from reelscope.plans.sinks import ingest_into
-from reelscope.session import as_instant, fresh_path
+from reelscope.session import as_instant, fresh_path, shared_dir
 from reelscope.sinks.star import publish_star
 from reelscope.sinks.tables import read_if_exists
 from reelscope.sources.media import latest_batch_media, newest_batch
@@ -31,6 +31,7 @@ def newest_videos(manifest: DataFrame, prefix: str) -> DataFrame:
 def publish_run(spark: SparkSession, classified: DataFrame, metadata: DataFrame, target: str, run_ts: datetime) -> DataFrame:
     """Append a run's accepted rows to the history and rebuild the star schema from the whole
     history. With no accepted row nothing is written and an empty fact is returned."""
+    shared_dir(spark)
     classified = classified.checkpoint()
     accepted = classified.where(F.col("status") == "accepted")
     if accepted.isEmpty():

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.ids import INTEGER_PATTERN
 from reelscope.operators import star as S
+from reelscope.session import shared_dir
 from reelscope.sinks.tables import write_table
 from reelscope.sources.metadata import STAR_COLUMNS, require_columns
 
@@ -36,6 +37,7 @@ def publish_star(metadata: DataFrame, results: DataFrame, target: str, run_ts: d
     spark = metadata.sparkSession
     require_columns(metadata, STAR_COLUMNS)
     check_metadata_ids(metadata)
+    shared_dir(spark)
     history = results.checkpoint()
     write_table(S.dim_lang(metadata, run_ts), f"{target}/dim_lang", "overwrite")
     langs = spark.read.parquet(f"{target}/dim_lang")

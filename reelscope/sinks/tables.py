@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from reelscope import rubric
 from reelscope.operators.current import latest_per_key
+from reelscope.session import shared_dir
 
 RESULTS_SCHEMA = StructType(
     [StructField("video_id", LongType())]
@@ -53,6 +54,7 @@ def append_checked(df: DataFrame, path: str, schema: StructType, key: str | None
     existing = read_if_exists(spark, path)
     if existing is not None and not _same_shape(existing, schema):
         raise ValueError(f"refusing append to {path}: the table has schema {existing.schema.simpleString()}")
+    shared_dir(spark)
     batch = df.checkpoint()
     if key is not None and not batch.where(F.col(key).isNull()).isEmpty():
         raise ValueError(f"refusing append to {path}: rows with NULL {key}")
