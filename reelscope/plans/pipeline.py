@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.current import latest_per_key
-from reelscope.operators.responses import classify_records
+from reelscope.operators import star as S
+from reelscope.operators.responses import accepted_results, classify_records
 from reelscope.plans.common import Tables
 from reelscope.plans.sinks import ingest_into
 from reelscope.session import as_instant, fresh_path, shared_dir
 from reelscope.sinks.star import publish_star
-from reelscope.sinks.tables import read_if_exists
 from reelscope.sources.media import latest_batch_media, newest_batch
 
 
@@ -30,15 +30,13 @@ def newest_videos(manifest: DataFrame, prefix: str) -> DataFrame:
 
 def publish_run(spark: SparkSession, classified: DataFrame, metadata: DataFrame, target: str, run_ts: datetime) -> DataFrame:
     """Append a run's accepted rows to the history and rebuild the star schema from the whole
-    history. With no accepted row nothing is written and an empty fact is returned."""
+    history. With no accepted row nothing is written and an empty fact table is returned."""
     shared_dir(spark)
     classified = classified.checkpoint()
     accepted = classified.where(F.col("status") == "accepted")
     if accepted.isEmpty():
-        existing = read_if_exists(spark, f"{target}/star/fact_video_analytics")
-        if existing is not None:
-            return existing.where(F.lit(False))
-        raise RuntimeError("no answer was accepted and no star schema exists yet")
+        empty = accepted_results(classified).limit(0)
+        return S.fact_video_analytics(metadata.limit(0), empty, S.dim_lang(metadata.limit(0), run_ts), run_ts)
     history = ingest_into(classified, target)
     return publish_star(metadata, history, f"{target}/star", run_ts)
 

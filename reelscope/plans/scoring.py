@@ -123,12 +123,23 @@ def sweep_settings(
     configs = t.scoring_configs.limit(1001).collect()
     if len(configs) > 1000:
         raise ValueError("more than 1000 candidate settings")
-    requests = None
-    for cfg in sorted(configs, key=lambda r: r["config_id"]):
-        req = SC.build_requests(
-            media, t.rubric_fields, cfg.asDict(), uri, extra_settings=(("config_id", "bigint"), ("context_text", "string"))
+    # Each video is expanded into one request per setting by exploding a literal array of the
+    # settings: one pass over the videos, no join and no per-setting recomputation.
+    settings = F.explode(F.array(*[
+        F.struct(
+            F.lit(c["config_id"]).cast("bigint").alias("config_id"),
+            F.lit(c["temperature"]).cast("double").alias("temperature"),
+            F.lit(c["top_p"]).cast("double").alias("top_p"),
+            F.lit(c["seed"]).cast("bigint").alias("seed"),
+            F.lit(c["max_output_tokens"]).cast("bigint").alias("max_output_tokens"),
+            F.lit(c["context_text"]).cast("string").alias("context_text"),
         )
-        requests = req if requests is None else requests.unionByName(req)
+        for c in sorted(configs, key=lambda r: r["config_id"])
+    ])).alias("_s")
+    base = SC.build_requests(media, t.rubric_fields, {}, uri).drop(*SC.SETTING_COLUMNS)
+    requests = base.select("*", settings).select(
+        *base.columns, "_s.temperature", "_s.top_p", "_s.seed", "_s.max_output_tokens", "_s.config_id", "_s.context_text"
+    )
     scored = SC.score_media(requests, scorer_factory, partitions=partitions)
     run_dir = fresh_path(spark, "sweep_responses")
     scored.select("config_id", "path", "scored_at", "attempts", "error", "raw_response").write.parquet(run_dir)

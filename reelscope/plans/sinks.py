@@ -60,14 +60,14 @@ def publish_star(spark: SparkSession, tables_dir: str, target: str | None = None
 def upsert_ai_results(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge the accepted answers into a results table keyed by ``video_id``: newest answer wins."""
     t = Tables(spark, tables_dir)
-    table = W.VersionedTable(spark, target or fresh_path(spark, "current_results"))
-    candidates = accepted_results(t.classified(), keep=("scored_at", "response_id"))
-    merged = table.merge(candidates, "video_id", ["scored_at", "response_id"])
-    return merged.drop("response_id")
+    table = W.VersionedTable(spark, target or fresh_path(spark, "current_results"), "video_id", ["scored_at", "response_id"])
+    table.merge(accepted_results(t.classified(), keep=("scored_at", "response_id")))
+    return table.read().drop("response_id")
 
 
 def latest_metadata_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Merge all metadata into a snapshot table keyed by ``id``: the latest scrape wins."""
     t = Tables(spark, tables_dir)
-    table = W.VersionedTable(spark, target or fresh_path(spark, "metadata_snapshot"))
-    return table.merge(t.video_metadata, "id", ["scraped_at"])
+    table = W.VersionedTable(spark, target or fresh_path(spark, "metadata_snapshot"), "id", ["scraped_at"])
+    table.merge(t.video_metadata)
+    return table.read()

@@ -77,43 +77,90 @@ def append_stamped(df: DataFrame, path: str, run_ts: datetime) -> DataFrame:
 
 
 class VersionedTable:
-    """A keyed Parquet table updated by merge: ``<root>/data/v=<n>`` folders and a version log.
-
-    Each merge writes the complete new state to a fresh version folder and then appends one row to
-    ``<root>/log``. The log append is the commit, so a failed merge leaves the previous version
-    current, and merging the same input again reproduces the same rows.
+    """A keyed Parquet table: full versions plus merge-on-read deltas, committed through a log.
+
+    ``<root>/data/v=<n>`` holds version ``n``: either the full table or a delta (the winning rows of
+    one merged batch). ``<root>/log`` lists committed versions with their kind; appending a log row
+    is the commit, so a failed write leaves the previous state current. A merge writes only its own
+    rows, so its cost follows the batch, not the table; a read takes the latest full version and the
+    deltas after it and keeps, per key, the row with the greatest ordering columns. Every
+    ``compact_every`` deltas a merge writes a new full version instead. Versions are never modified,
+    so a DataFrame read earlier stays valid while later merges commit.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str] | None = None,
+                 order: list[str] | None = None, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key, self.order, self.compact_every = key, order, compact_every
 
     def _log(self) -> DataFrame | None:
         return read_if_exists(self.spark, f"{self.root}/log")
 
-    def current_version(self) -> int | None:
+    def _live_entries(self) -> list[tuple[int, str]]:
+        """Committed versions from the latest full one on: a short list."""
         log = self._log()
         if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+            return []
+        last_full = log.where(F.col("kind") == "full").agg(F.max("version")).first()[0]
+        live = log if last_full is None else log.where(F.col("version") >= last_full)
+        return sorted((r["version"], r["kind"]) for r in live.select("version", "kind").collect())
 
-    def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/data/v={v:08d}")
+    def current_version(self) -> int | None:
+        entries = self._live_entries()
+        return entries[-1][0] if entries else None
 
-    def merge(self, updates: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-        """Merge ``updates`` keeping, per ``key``, the row with the greatest ``order`` tuple."""
-        current = self.read()
-        rows = updates if current is None else current.unionByName(updates.select(*current.columns))
-        return self.replace(latest_per_key(rows, key, order))
-
-    def replace(self, state: DataFrame) -> DataFrame:
-        """Commit ``state`` as the next version and return it read back."""
-        merged = state
-        version = (self.current_version() or 0) + 1
-        write_table(merged, f"{self.root}/data/v={version:08d}", "overwrite")
+    def _path(self, version: int) -> str:
+        return f"{self.root}/data/v={version:08d}"
+
+    def read(self) -> DataFrame | None:
+        entries = self._live_entries()
+        if not entries:
+            return None
+        frames = [self.spark.read.parquet(self._path(v)) for v, _ in entries]
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        if len(frames) == 1:
+            return rows
+        return latest_per_key(rows, self.key, self.order)
+
+    def _commit(self, state: DataFrame, kind: str, version: int) -> None:
+        write_table(state, self._path(version), "overwrite")
         entry = self.spark.range(1).select(
-            F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("committed_at")
+            F.lit(version).cast("bigint").alias("version"), F.lit(kind).alias("kind"),
+            F.current_timestamp().alias("committed_at"),
         )
         write_table(entry, f"{self.root}/log", "append")
-        return self.read()
+
+    def replace(self, state: DataFrame) -> None:
+        """Commit ``state`` as the next full version."""
+        self._commit(state, "full", (self.current_version() or 0) + 1)
+
+    def merge(self, updates: DataFrame, key: str | list[str] | None = None, order: list[str] | None = None) -> None:
+        """Merge ``updates``: per key, the row with the greatest ordering columns wins."""
+        self.key, self.order = key or self.key, order or self.order
+        entries = self._live_entries()
+        version = (entries[-1][0] if entries else 0) + 1
+        winners = latest_per_key(updates, self.key, self.order)
+        if not entries:
+            self._commit(winners, "full", version)
+            return
+        current = self.read()
+        winners = winners.select(*current.columns)
+        if len(entries) >= self.compact_every:
+            self._commit(latest_per_key(current.unionByName(winners), self.key, self.order), "full", version)
+        else:
+            self._commit(winners, "delta", version)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """Current rows of the keys in ``keys`` only (a semi join placed before the resolution)."""
+        entries = self._live_entries()
+        if not entries:
+            return None
+        k = [self.key] if isinstance(self.key, str) else list(self.key)
+        frames = [self.spark.read.parquet(self._path(v)).join(keys.select(*k), k, "left_semi") for v, _ in entries]
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        return rows if len(frames) == 1 else latest_per_key(rows, self.key, self.order)

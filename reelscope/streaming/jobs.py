@@ -106,13 +106,13 @@ def start_latest_metadata(scrapes: DataFrame, target: str, trigger: dict | None
     late, older scrape never replaces a newer row. Re-applying a batch changes nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(batch.sparkSession, f"{target}/snapshot").merge(batch, "id", ["scraped_at"])
+        VersionedTable(batch.sparkSession, f"{target}/snapshot", "id", ["scraped_at"]).merge(batch)
 
     return _writer(scrapes, target, trigger).foreachBatch(write).start()
 
 
 def read_latest_metadata(spark: SparkSession, target: str) -> DataFrame:
-    return VersionedTable(spark, f"{target}/snapshot").read()
+    return VersionedTable(spark, f"{target}/snapshot", "id", ["scraped_at"]).read()
 
 
 # Label agreement -------------------------------------------------------------------------------
@@ -138,9 +138,9 @@ def start_label_agreement(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        groups = VersionedTable(spark, f"{target}/per_video")
-        state = groups.merge(batch.withColumn("batch_id", F.lit(batch_id)), ["config_id", "metric", "video_id"], ["batch_id"])
-        summary = agreement_from_groups(state, human_labels, configs)
+        groups = VersionedTable(spark, f"{target}/per_video", ["config_id", "metric", "video_id"], ["batch_id"])
+        groups.merge(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        summary = agreement_from_groups(groups.read(), human_labels, configs)
         VersionedTable(spark, f"{target}/agreement").replace(summary)
 
     return _writer(per_video, target, trigger).outputMode("update").foreachBatch(write).start()
@@ -190,14 +190,13 @@ def start_daily_uploads(scrapes: DataFrame, target: str, trigger: dict | None =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        snap = VersionedTable(spark, f"{target}/snapshot")
+        snap = VersionedTable(spark, f"{target}/snapshot", "id", ["scraped_at"])
         totals = VersionedTable(spark, f"{target}/daily")
-        latest = latest_per_key(batch, "id", ["scraped_at"])
-        before = snap.read()
-        # Versions are immutable folders, so the old rows stay readable after the merge commits.
-        old = None if before is None else before.join(latest.select("id"), "id", "left_semi")
-        after = snap.merge(latest, "id", ["scraped_at"])
-        new = after.join(latest.select("id"), "id", "left_semi")
+        latest = latest_per_key(batch, "id", ["scraped_at"]).persist()
+        # Rows of this batch's ids as stored before the merge; versions are immutable, so this
+        # lookup stays valid after the merge commits.
+        old = snap.read_keys(latest.select("id"))
+        new = latest if old is None else latest_per_key(old.unionByName(latest.select(*old.columns)), "id", ["scraped_at"])
         plus = _daily_row(new).withColumn("sign", F.lit(1))
         delta = plus if old is None else plus.unionByName(_daily_row(old).withColumn("sign", F.lit(-1)))
         delta = delta.where(F.col("day").isNotNull()).select(
@@ -212,6 +211,8 @@ def start_daily_uploads(scrapes: DataFrame, target: str, trigger: dict | None =
         ).where(F.col("videos") != 0)
         totals.replace(summed.select(*DAILY_KEYS, F.col("videos").cast("bigint"), F.col("total_plays").cast("bigint"),
                                      F.col("_with_plays").cast("bigint")))
+        snap.merge(latest)
+        latest.unpersist()
 
     return _writer(scrapes, target, trigger).foreachBatch(write).start()
 

@@ -58,17 +58,19 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     )
     early = rows.where(F.col("scored_at") < F.lit(datetime(2024, 9, 1, tzinfo=timezone.utc)))
     late = rows.where(F.col("scored_at") >= F.lit(datetime(2024, 9, 1, tzinfo=timezone.utc)))
-    a = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-a-"))
-    b = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-b-"))
     key, order = "video_id", ["scored_at", "response_id"]
-    a.merge(early, key, order)
-    a.merge(late, key, order)
-    once = a.merge(late, key, order)
-    b.merge(late, key, order)
-    other = b.merge(early, key, order)
+    a = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-a-"), key, order)
+    b = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-b-"), key, order, compact_every=2)
+    a.merge(early)
+    a.merge(late)
+    a.merge(late)
+    for part in (late, early, late, early):
+        b.merge(part)
     want = sorted(map(tuple, current_results(rows).collect()), key=_sort_key)
-    assert sorted(map(tuple, once.drop("response_id").collect()), key=_sort_key) == want
-    assert sorted(map(tuple, other.drop("response_id").collect()), key=_sort_key) == want
+    assert sorted(map(tuple, a.read().drop("response_id").collect()), key=_sort_key) == want
+    assert sorted(map(tuple, b.read().drop("response_id").collect()), key=_sort_key) == want
+    kinds = [r["kind"] for r in spark.read.parquet(f"{b.root}/log").orderBy("version").collect()]
+    assert kinds[0] == "full" and "full" in kinds[1:] and "delta" in kinds
 
 
 def test_publish_writes_four_tables_with_one_instant(spark, sf001):
