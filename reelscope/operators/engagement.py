@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelscope import rubric
 from reelscope.functions.stats import lower_quantile, pearson, spearman
+from reelscope.session import shared_dir
 
 MEASURE_NAMES = [m for m, _ in rubric.MEASURES]
 
@@ -249,25 +250,38 @@ def engagement_regression(fact: DataFrame) -> DataFrame:
     """
     ratings = list(REGRESSION_TERMS[1:6])
     rows = fact.where((F.col("video_plays") >= 0) & (F.col("duration") >= 0))
+    # Cut the plan after the seven input columns, and test the ratings only after the cut: a filter
+    # on them would be pushed into the answer parsing as whole extraction expressions, outgrowing the
+    # JVM's method size limit for generated code.
+    shared_dir(fact.sparkSession)
+    rows = rows.select("video_plays", "duration", *ratings).checkpoint()
     for r in ratings:
         rows = rows.where(F.col(r).isNotNull())
     feats = [F.lit(1.0)] + [F.col(r).cast("double") for r in ratings] + [F.log1p(F.col("duration").cast("double"))]
     y = F.log1p(F.col("video_plays").cast("double"))
-    aggs = [F.count(F.lit(1)).alias("n")]
     p = len(feats)
+    # Each row emits its cross-product terms as (index, value) pairs, summed map-side per index: the
+    # shuffle carries one partial sum per index and task, and the generated code stays small.
+    terms = [(0, F.lit(1.0))]
+    cells = {}
     for i in range(p):
-        aggs.append(F.sum(feats[i] * y).alias(f"xy{i}"))
+        terms.append((len(terms), feats[i] * y))
+        cells[("xy", i)] = len(terms) - 1
         for j in range(i, p):
-            aggs.append(F.sum(feats[i] * feats[j]).alias(f"xx{i}_{j}"))
-    sums = rows.agg(*aggs).first()
-    n = int(sums["n"])
+            terms.append((len(terms), feats[i] * feats[j]))
+            cells[("xx", i, j)] = len(terms) - 1
+    long = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("k"), v.alias("v")) for k, v in terms
+    ])).alias("_t")).select("_t.k", "_t.v")
+    sums = {r["k"]: r["s"] for r in long.groupBy("k").agg(F.sum("v").alias("s")).collect()}
+    n = int(sums.get(0, 0) or 0)
     coefs: list = [None] * p
     if n > 0:
         xtx = np.zeros((p, p))
         for i in range(p):
             for j in range(i, p):
-                xtx[i, j] = xtx[j, i] = sums[f"xx{i}_{j}"]
-        xty = np.array([sums[f"xy{i}"] for i in range(p)])
+                xtx[i, j] = xtx[j, i] = sums[cells[("xx", i, j)]]
+        xty = np.array([sums[cells[("xy", i)]] for i in range(p)])
         if np.linalg.matrix_rank(xtx) == p:
             coefs = [float(c) for c in np.linalg.solve(xtx, xty)]
     spark = fact.sparkSession
