@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope import rubric
-from reelscope.functions.stats import lower_quantile, pearson, spearman
+from reelscope.functions.stats import lower_quantile, pearson, ranges_for, spearman
 from reelscope.session import shared_dir
 
 MEASURE_NAMES = [m for m, _ in rubric.MEASURES]
@@ -74,7 +74,7 @@ def rating_engagement_spearman(points: DataFrame, ratings=None, measures=None) -
     ratings = ratings or [r for r, _ in rubric.FOCUS_RATINGS]
     measures = measures or MEASURE_NAMES
     long = _pairs_long(points, ratings, measures)
-    rho = spearman(long, ["rating", "measure"], "x", "y")
+    rho = spearman(long, ["rating", "measure"], "x", "y", ranges=ranges_for(points.count()))
     grid = points.sparkSession.createDataFrame(
         [(r, m) for r in ratings for m in measures], "rating string, measure string"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope import rubric
-from reelscope.functions.stats import spearman
+from reelscope.functions.stats import ranges_for, spearman
 from reelscope.session import shared_dir
 
 
@@ -66,12 +66,15 @@ def spearman_bootstrap_interval(
     rho, lower, upper, replicates, confidence``.
     """
     pairs = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select("video_id", x, y)
-    full = spearman(pairs, [], x, y)
+    n = pairs.count()
+    # Each replicate holds about n weighted points; size the value ranges to that.
+    ranges = ranges_for(n)
+    full = spearman(pairs, [], x, y, ranges=ranges)
     u = (F.pmod(F.xxhash64("video_id", "b", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52)))
     resampled = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("b")).withColumn(
         "w", _poisson_one(u)
     ).where(F.col("w") > 0)
-    rhos = spearman(resampled, ["b"], x, y, weight="w")
+    rhos = spearman(resampled, ["b"], x, y, weight="w", ranges=ranges)
     alpha = (1.0 - confidence) / 2.0
     lower, upper = rhos.agg(F.percentile("rho", alpha), F.percentile("rho", 1.0 - alpha)).first()
     return full.select(
