@@ -48,6 +48,7 @@ def _rho_py(xs, ys):
 def test_spearman_matches_brute_force_and_ignores_monotone_transforms(spark, pairs):
     df = spark.createDataFrame([(float(x), float(y)) for x, y in pairs] or [], "x double, y double")
     got = spearman(df, [], "x", "y", ranges=4).collect()
+    assert spearman(df, [], "x", "y", ranges=1).collect() == got
     want = _rho_py([p[0] for p in pairs], [p[1] for p in pairs]) if pairs else None
     if not pairs:
         assert got == []
