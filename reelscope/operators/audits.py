@@ -218,3 +218,12 @@ def metadata_validation(metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.size("rules") == 0).select(*metadata.columns)
     bad = checked.select("id", "scraped_at", F.explode("rules").alias("rule")).distinct()
     return clean, bad
+
+
+def rejects_by_reason(classified: DataFrame, prefix: str = "clips/") -> DataFrame:
+    """Rejected scoring records per batch and reason, with their distinct paths and video ids."""
+    rejected = classified.where(F.col("status") != "accepted")
+    return rejected.groupBy(batch_of(prefix).alias("batch"), F.col("status").alias("reason")).agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("path").alias("paths"),
+        F.countDistinct("video_id").alias("videos"),
+    )

@@ -87,3 +87,8 @@ def resume_unscored_media(spark: SparkSession, tables_dir: str, prefix: str = "c
     answered = t.model_responses.where(F.col("raw_response").isNotNull()).select("path")
     todo = videos.join(answered, "path", "left_anti")
     return todo.select("batch", "path", video_id_from_path("path").alias("video_id"))
+
+
+def rejects_by_reason(spark: SparkSession, tables_dir: str, prefix: str = "clips/") -> DataFrame:
+    """Rejected scoring records per batch and reason: what the quarantine holds."""
+    return A.rejects_by_reason(Tables(spark, tables_dir).classified(), prefix)

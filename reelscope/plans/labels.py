@@ -61,3 +61,11 @@ def rater_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     consensus, _ = L.rater_consensus(Tables(spark, tables_dir).human_labels)
     return consensus
+
+
+def rater_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per human rater: the reliability weight the consensus estimate settles on, with the rater's
+    labels and mean squared deviation from consensus; low weights flag raters to review."""
+    shared_dir(spark)
+    _, raters = L.rater_consensus(Tables(spark, tables_dir).human_labels)
+    return raters

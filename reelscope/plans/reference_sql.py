@@ -483,6 +483,12 @@ d AS (SELECT CAST(timezone('UTC', try_strptime(createTimeISO, '%Y-%m-%dT%H:%M:%S
 SELECT day, lang, CAST(count(*) AS BIGINT) AS videos, CAST(sum(video_plays) AS BIGINT) AS total_plays
 FROM d WHERE day IS NOT NULL GROUP BY day, lang"""
 
+REJECTS_BY_REASON = f"""
+WITH {RECORDS_CTE}
+SELECT {_batch()} AS batch, status AS reason, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT path) AS BIGINT) AS paths, CAST(count(DISTINCT video_id) AS BIGINT) AS videos
+FROM records WHERE status <> 'accepted' GROUP BY 1, 2"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "list_batches": LIST_BATCHES,
@@ -545,4 +551,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_latest_metadata": LATEST_METADATA_SNAPSHOT,
     "stream_label_agreement": LABEL_AGREEMENT,
     "stream_daily_uploads": STREAM_DAILY_UPLOADS,
+    "rejects_by_reason": REJECTS_BY_REASON,
 }

@@ -73,6 +73,7 @@ JOBS = {
     "stream_latest_metadata": streams.stream_latest_metadata,
     "stream_label_agreement": streams.stream_label_agreement,
     "stream_daily_uploads": streams.stream_daily_uploads,
+    "rejects_by_reason": audits.rejects_by_reason,
 }
 
 
