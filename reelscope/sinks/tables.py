@@ -104,7 +104,8 @@ class VersionedTable:
             return []
         last_full = log.where(F.col("kind") == "full").agg(F.max("version")).first()[0]
         live = log if last_full is None else log.where(F.col("version") >= last_full)
-        return sorted((r["version"], r["kind"]) for r in live.select("version", "kind").collect())
+        # A retried commit can log a version twice; each version counts once.
+        return sorted({(r["version"], r["kind"]) for r in live.select("version", "kind").collect()})
 
     def current_version(self) -> int | None:
         entries = self._live_entries()
