@@ -115,13 +115,13 @@ def rating_distribution(accepted: DataFrame) -> DataFrame:
 def follower_changes(metadata: DataFrame) -> DataFrame:
     """Every change in a creator's follower count between consecutive scrapes.
 
-    A creator can own a large share of all rows, so rows are ordered within (creator, day) slices,
-    and the last known count of earlier days comes from a small per-(creator, day) table. No task
-    holds more than one creator-day.
+    A creator can own a large share of all rows, so rows are ordered within (creator, hour) slices,
+    and the last known count of earlier hours comes from a small per-(creator, hour) table. No task
+    holds more than one creator-hour.
     """
     rows = metadata.select(
         "user_id", "scraped_at", lenient_long(F.col("id")).alias("_vid"), "user_followers", "id"
-    ).distinct().withColumn("_day", F.to_date("scraped_at"))
+    ).distinct().withColumn("_day", F.date_trunc("hour", "scraped_at"))
     order = [F.col("scraped_at"), F.col("_vid"), F.col("id")]
     in_day = Window.partitionBy("user_id", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_prev_in_day", F.last("user_followers", ignorenulls=True).over(in_day))
@@ -199,8 +199,10 @@ def duplicate_results(accepted: DataFrame) -> DataFrame:
 def metadata_rule_checks(metadata: DataFrame) -> DataFrame:
     """All metadata rows with ``rules``: the array of rules each breaks (empty when clean)."""
     counts = ("duration",) + COUNT_COLUMNS
-    copies = F.count(F.lit(1)).over(Window.partitionBy("id", "scraped_at"))
-    rows = metadata.withColumn("_copies", copies)
+    # Copies of one scrape can be a large share of all rows, so they are counted with an aggregate
+    # (combined map-side) and joined back, rather than gathered in one window partition.
+    copies = metadata.groupBy("id", "scraped_at").agg(F.count(F.lit(1)).alias("_copies"))
+    rows = metadata.join(copies, ["id", "scraped_at"], "left").select(*metadata.columns, "_copies")
     checks = [
         ("bad_id", ~F.coalesce(F.col("id").rlike(INTEGER_PATTERN) & F.col("id").try_cast("bigint").isNotNull(), F.lit(False))),
         ("no_lang", F.coalesce(F.col("lang").rlike(r"^\s*$"), F.lit(True))),
