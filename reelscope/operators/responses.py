@@ -8,7 +8,7 @@ object, else ``accepted``. Accepted answers become the 13-column results rows. R
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope import rubric
@@ -24,6 +24,16 @@ from reelscope.functions.ids import video_id_from_path
 RECORD_COLUMNS = ("response_id", "path", "scored_at", "attempts", "error", "raw_response")
 
 
+def parsed_once(raw: Column) -> Column:
+    """The parsed answer object, as a column that later filters cannot re-evaluate.
+
+    Filters on status would otherwise be pushed below the projection that parses, repeating the
+    parse inside the filter. A generator output is a boundary for that pushdown, so the object is
+    produced by exploding a one-element array (a NULL element still gives its row).
+    """
+    return F.explode(F.array(answer_object(raw)))
+
+
 def distinct_records(responses: DataFrame) -> DataFrame:
     """One row per ``response_id``; stored copies of a record are identical."""
     return responses.select(*RECORD_COLUMNS).dropDuplicates(["response_id"])
@@ -78,7 +88,7 @@ def classify_records(responses: DataFrame) -> DataFrame:
     records = distinct_records(responses).select(
         *RECORD_COLUMNS,
         video_id_from_path("path").alias("video_id"),
-        answer_object(F.col("raw_response")).alias("_obj"),
+        parsed_once(F.col("raw_response")).alias("_obj"),
     )
     status = (
         F.when(F.col("video_id").isNull(), "bad_id")
@@ -113,8 +123,7 @@ def ingest_saved_responses(responses: DataFrame) -> DataFrame:
 
 def normalize_analysis(responses: DataFrame) -> DataFrame:
     """Each valid answer projected onto the 12 typed rubric columns, keyed by ``response_id``."""
-    obj = answer_object(F.col("raw_response"))
-    parsed = distinct_records(responses).select("response_id", obj.alias("_obj"))
+    parsed = distinct_records(responses).select("response_id", parsed_once(F.col("raw_response")).alias("_obj"))
     return with_typed_fields(parsed.where(F.col("_obj").isNotNull()))
 
 
