@@ -34,38 +34,45 @@ def approx_plays_quantiles(snapshot: DataFrame, accuracy: int = 1000) -> DataFra
     )
 
 
-def _bucket_ranks(df: DataFrame, col: str, out: str, splits_count: int, accuracy: int) -> DataFrame:
-    """Approximate mid-ranks of ``col``: values are cut into ``splits_count`` quantile buckets (a
-    binary search per row), bucket sizes are counted exactly, and each value gets its bucket's mid-rank.
-    Few-valued columns get one bucket per value, so their ranks are exact."""
-    fractions = [i / splits_count for i in range(1, splits_count)]
-    bounds = df.agg(F.percentile_approx(col, fractions, accuracy)).first()[0] or []
-    splits = [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol=col, outputCol=f"_{out}_b").transform(
-        df.withColumn(col, F.col(col).cast("double"))
-    )
-    sizes = bucketed.groupBy(f"_{out}_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    # At most ``splits_count`` buckets: a bounded table, so one ordered window is cheap.
-    before = Window.orderBy(f"_{out}_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select(
-        f"_{out}_b", (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + (F.col("_cnt") + 1) / 2.0).alias(out)
-    )
-    return bucketed.join(F.broadcast(sizes), f"_{out}_b").drop(f"_{out}_b")
+def _bucketed_ranks(df: DataFrame, columns: list[str], splits: dict, outputs: list[str]) -> DataFrame:
+    """Approximate mid-ranks of several columns at once: each value's quantile bucket is found by a
+    binary search (one Bucketizer pass), bucket sizes are counted exactly, and a value gets its
+    bucket's mid-rank. A column with few values gets one bucket per value, so its ranks are exact."""
+    buckets = [f"_{o}_b" for o in outputs]
+    bucketed = Bucketizer(
+        splitsArray=[splits[c] for c in columns], inputCols=columns, outputCols=buckets
+    ).transform(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    for b, out in zip(buckets, outputs):
+        sizes = bucketed.groupBy(b).agg(F.count(F.lit(1)).alias("_cnt"))
+        # One row per bucket, at most the split count: a bounded table, so one window is cheap.
+        before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sizes.select(b, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + (F.col("_cnt") + 1) / 2.0).alias(out))
+        bucketed = bucketed.join(F.broadcast(sizes), b)
+    return bucketed
 
 
 def approx_spearman(points: DataFrame, x: str, y: str, splits_count: int = 1000, accuracy: int = 10000) -> tuple[int, float | None]:
     """Spearman's rho of ``x`` and ``y`` from approximate ranks, and the exact pair count.
 
-    Rank errors are at most one bucket (about ``n / splits_count``), which moves rho by well under
-    0.01 at the default. rho is NULL exactly when the exact one is: fewer than two pairs or a
-    constant side (checked with exact min and max).
+    One aggregation gives the pair count, exact minima and maxima and the quantile sketches of both
+    columns. Rank errors are at most one bucket (about ``n / splits_count``), which moves rho by well
+    under 0.01 at the default. rho is NULL exactly when the exact one is: fewer than two pairs or a
+    constant side.
     """
     pairs = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
-    stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.min(x), F.max(x), F.min(y), F.max(y)).first()
+    fractions = [i / splits_count for i in range(1, splits_count)]
+    stats = pairs.agg(
+        F.count(F.lit(1)), F.min(x), F.max(x), F.min(y), F.max(y),
+        F.percentile_approx(x, fractions, accuracy), F.percentile_approx(y, fractions, accuracy),
+    ).first()
     n = int(stats[0])
     if n < 2 or stats[1] == stats[2] or stats[3] == stats[4]:
         return n, None
-    ranked = _bucket_ranks(_bucket_ranks(pairs, x, "_rx", splits_count, accuracy), y, "_ry", splits_count, accuracy)
+    splits = {
+        c: [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
+        for c, bounds in ((x, stats[5]), (y, stats[6]))
+    }
+    ranked = _bucketed_ranks(pairs, [x, y], splits, ["_rx", "_ry"])
     rho = ranked.agg(pearson("_rx", "_ry")).first()[0]
     return n, rho
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators.responses import accepted_results, split_results
+from reelscope.operators.responses import accepted_results, classify_records, split_results
 from reelscope.plans.common import Tables
 from reelscope.session import as_instant, fresh_path
 from reelscope.sinks import star as ST
@@ -34,12 +34,14 @@ def append_results(
     results table at ``target`` (created if absent); returns the table read back."""
     t = Tables(spark, tables_dir)
     target = target or fresh_path(spark, "ai_results")
-    c = t.classified()
+    # Select records before classifying: copies of a record are identical, so this is the same as
+    # filtering afterwards, and the time filter reaches the scan instead of following the parse.
+    records = t.model_responses
     if scored_from is not None:
-        c = c.where(F.col("scored_at") >= F.lit(as_instant(scored_from)))
+        records = records.where(F.col("scored_at") >= F.lit(as_instant(scored_from)))
     if scored_before is not None:
-        c = c.where(F.col("scored_at") < F.lit(as_instant(scored_before)))
-    return W.append_results(accepted_results(c), target)
+        records = records.where(F.col("scored_at") < F.lit(as_instant(scored_before)))
+    return W.append_results(accepted_results(classify_records(records)), target)
 
 
 def append_stamped(
