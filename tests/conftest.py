@@ -20,7 +20,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="reelscope-test-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("reelscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
