@@ -15,8 +15,8 @@ from reelscope import rubric
 from reelscope.functions.ids import is_video_name, video_id_from_path
 from reelscope.operators.current import latest_per_key
 from reelscope.operators.engagement import upload_instant
-from reelscope.operators.labels import clean_labels, label_agreement
-from reelscope.operators.responses import accepted_results, classify_records, split_results
+from reelscope.operators.labels import clean_labels
+from reelscope.operators.responses import classify_records, split_results
 from reelscope.sinks.tables import VersionedTable, read_if_exists
 from reelscope.sources.media import batch_of
 

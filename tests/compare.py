@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import decimal
 import math
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 import duckdb
 import numpy as np
