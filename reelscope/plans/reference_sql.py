@@ -471,7 +471,7 @@ WHERE starts_with(path, 'clips/') AND ends_with(lower(path), '.mp4')"""
 
 STREAM_SCORING_HEALTH = f"""
 WITH {RECORDS_CTE}
-SELECT time_bucket(INTERVAL 15 MINUTE, scored_at) AS window_start, CAST(count(*) AS BIGINT) AS records,
+SELECT timezone('UTC', time_bucket(INTERVAL 15 MINUTE, timezone('UTC', scored_at))) AS window_start, CAST(count(*) AS BIGINT) AS records,
   CAST(count(error) AS BIGINT) AS errors, CAST(count(*) FILTER (WHERE status = 'bad_json') AS BIGINT) AS bad_json,
   CAST(count(*) FILTER (WHERE status = 'bad_id') AS BIGINT) AS bad_id,
   CAST(count(*) FILTER (WHERE status = 'accepted') AS BIGINT) AS accepted
@@ -479,7 +479,7 @@ FROM records GROUP BY 1"""
 
 STREAM_DAILY_UPLOADS = f"""
 WITH {SNAPSHOT_CTE},
-d AS (SELECT CAST(timezone('UTC', try_strptime(createTimeISO, '%Y-%m-%dT%H:%M:%S.%gZ')) AS DATE) AS day, lang, video_plays FROM snapshot)
+d AS (SELECT CAST(try_strptime(createTimeISO, '%Y-%m-%dT%H:%M:%S.%gZ') AS DATE) AS day, lang, video_plays FROM snapshot)
 SELECT day, lang, CAST(count(*) AS BIGINT) AS videos, CAST(sum(video_plays) AS BIGINT) AS total_plays
 FROM d WHERE day IS NOT NULL GROUP BY day, lang"""
 

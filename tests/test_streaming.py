@@ -99,3 +99,13 @@ def test_media_discovery_emits_each_path_once(spark, sf001):
 
     expected = want.where(F.col("path").startswith("clips/") & F.lower("path").endswith(".mp4")).count()
     assert got.count() == expected
+
+
+def test_scoring_health_restart_matches_one_pass(spark, sf001):
+    from tests.compare import assert_same
+    from reelscope.plans.reference_sql import STREAM_SCORING_HEALTH
+
+    src = split_into_files(spark, sf001, "model_responses", 4)
+    target = tempfile.mkdtemp(prefix="health-")
+    run_in_two_goes(spark, src, J.start_scoring_health, target)
+    assert_same(J.read_scoring_health(spark, target), STREAM_SCORING_HEALTH, sf001)
