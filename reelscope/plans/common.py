@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.operators.current import current_results, latest_metadata_snapshot
@@ -10,6 +12,10 @@ from reelscope.operators.star import dim_lang, fact_rows
 from reelscope.session import read_table, shared_dir, use_utc
 
 
+# Placeholder instant for derived tables whose audit columns are dropped.
+UNSTAMPED = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
 class Tables:
     """Lazy access to the input tables of one folder; the session is pinned to UTC."""
 
@@ -41,8 +47,6 @@ class Tables:
 
     def fact(self) -> DataFrame:
         """Fact rows without audit columns (the run instant plays no part)."""
-        from datetime import datetime, timezone
-
         meta = self.video_metadata
-        langs = dim_lang(meta, datetime(1970, 1, 1, tzinfo=timezone.utc)).select("lang", "lang_id")
+        langs = dim_lang(meta, UNSTAMPED).select("lang", "lang_id")
         return fact_rows(meta, self.results(), langs)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from reelscope import rubric
 from reelscope.operators import engagement as E
 from reelscope.operators.current import keyed_snapshot
 from reelscope.operators.star import dim_lang
-from reelscope.plans.common import Tables
+from reelscope.plans.common import UNSTAMPED, Tables
 from reelscope.session import shared_dir
 
 
@@ -64,7 +62,7 @@ def top_videos_per_rating(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def engagement_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean plays by language and rating with language subtotals and a grand total."""
     t = Tables(spark, tables_dir)
-    langs = dim_lang(t.video_metadata, datetime(1970, 1, 1, tzinfo=timezone.utc))
+    langs = dim_lang(t.video_metadata, UNSTAMPED)
     return E.engagement_rollup(t.fact(), langs)
 
 
