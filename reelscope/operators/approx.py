@@ -34,46 +34,78 @@ def approx_plays_quantiles(snapshot: DataFrame, accuracy: int = 1000) -> DataFra
     )
 
 
-def _bucketed_ranks(df: DataFrame, columns: list[str], splits: dict, outputs: list[str]) -> DataFrame:
-    """Approximate mid-ranks of several columns at once: each value's quantile bucket is found by a
-    binary search (one Bucketizer pass), bucket sizes are counted exactly, and a value gets its
-    bucket's mid-rank. A column with few values gets one bucket per value, so its ranks are exact."""
-    buckets = [f"_{o}_b" for o in outputs]
-    bucketed = Bucketizer(
-        splitsArray=[splits[c] for c in columns], inputCols=columns, outputCols=buckets
-    ).transform(df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
-    for b, out in zip(buckets, outputs):
-        sizes = bucketed.groupBy(b).agg(F.count(F.lit(1)).alias("_cnt"))
-        # One row per bucket, at most the split count: a bounded table, so one window is cheap.
-        before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-        sizes = sizes.select(b, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + (F.col("_cnt") + 1) / 2.0).alias(out))
-        bucketed = bucketed.join(F.broadcast(sizes), b)
-    return bucketed
+def _bucket_midranks(df: DataFrame, bucket: str, out: str, within: F.Column) -> DataFrame:
+    """Add ``out``: the mid-rank of each row's bucket among the rows where ``within`` holds.
 
-
-def approx_spearman(points: DataFrame, x: str, y: str, splits_count: int = 1000, accuracy: int = 10000) -> tuple[int, float | None]:
-    """Spearman's rho of ``x`` and ``y`` from approximate ranks, and the exact pair count.
-
-    One aggregation gives the pair count, exact minima and maxima and the quantile sketches of both
-    columns. Rank errors are at most one bucket (about ``n / splits_count``), which moves rho by well
-    under 0.01 at the default. rho is NULL exactly when the exact one is: fewer than two pairs or a
-    constant side.
+    Bucket sizes are counted exactly into a table of at most the split count rows, so a single
+    ordered window over it is cheap and the broadcast is bounded.
+    """
+    sizes = df.where(within).groupBy(bucket).agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(bucket, (F.coalesce(F.sum("_cnt").over(before), F.lit(0)) + (F.col("_cnt") + 1) / 2.0).alias(out))
+    return df.join(F.broadcast(sizes), bucket, "left")
+
+
+def approx_spearman_pairs(
+    points: DataFrame, pairs: list[tuple[str, str]], splits_count: int = 1000, accuracy: int = 10000
+) -> list[tuple[str, str, int, float | None]]:
+    """Spearman's rho of each ``(x, y)`` pair from approximate ranks, with exact pair counts.
+
+    One aggregation gives, per pair, the count, exact minima and maxima and quantile sketches of both
+    columns over that pair's rows. One Bucketizer pass puts every value in its quantile bucket (a
+    binary search), bucket sizes are counted exactly, and each value takes its bucket's mid-rank. A
+    column with few values gets one bucket per value, so its ranks are exact; otherwise rank errors
+    are at most one bucket (about ``n / splits_count``), which moves rho by well under 0.01. rho is
+    NULL exactly when the exact one is: fewer than two pairs or a constant side.
     """
-    pairs = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(x, y)
     fractions = [i / splits_count for i in range(1, splits_count)]
-    stats = pairs.agg(
-        F.count(F.lit(1)), F.min(x), F.max(x), F.min(y), F.max(y),
-        F.percentile_approx(x, fractions, accuracy), F.percentile_approx(y, fractions, accuracy),
-    ).first()
-    n = int(stats[0])
-    if n < 2 or stats[1] == stats[2] or stats[3] == stats[4]:
-        return n, None
-    splits = {
-        c: [float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")]
-        for c, bounds in ((x, stats[5]), (y, stats[6]))
-    }
-    ranked = _bucketed_ranks(pairs, [x, y], splits, ["_rx", "_ry"])
-    rho = ranked.agg(pearson("_rx", "_ry")).first()[0]
+    aggs = []
+    for i, (x, y) in enumerate(pairs):
+        both = F.col(x).isNotNull() & F.col(y).isNotNull()
+        xs, ys = F.when(both, F.col(x)).cast("double"), F.when(both, F.col(y)).cast("double")
+        aggs += [F.count(F.when(both, 1)), F.min(xs), F.max(xs), F.min(ys), F.max(ys),
+                 F.percentile_approx(xs, fractions, accuracy), F.percentile_approx(ys, fractions, accuracy)]
+    stats = points.agg(*aggs).first()
+    results, live = [], []
+    for i, (x, y) in enumerate(pairs):
+        n, x_lo, x_hi, y_lo, y_hi, xb, yb = stats[7 * i: 7 * i + 7]
+        if n < 2 or x_lo == x_hi or y_lo == y_hi:
+            results.append((x, y, int(n), None))
+        else:
+            results.append((x, y, int(n), 0.0))
+            live.append((i, x, y, xb, yb))
+    if not live:
+        return results
+    inputs, outputs, splits = [], [], []
+    for i, x, y, xb, yb in live:
+        for col, bounds, tag in ((x, xb, "x"), (y, yb, "y")):
+            inputs.append(f"_{tag}{i}")
+            outputs.append(f"_{tag}{i}_b")
+            splits.append([float("-inf")] + sorted({float(b) for b in bounds}) + [float("inf")])
+    frame = points.select(*[
+        F.col(c).cast("double").alias(f"_{tag}{i}") for i, x, y, _, _ in live for c, tag in ((x, "x"), (y, "y"))
+    ])
+    # Bucketizer needs a value to search: NULLs are searched as 0 and masked by their flags below.
+    bucketed = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs).transform(
+        frame.select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in frame.columns],
+                     *[F.col(c).isNull().alias(f"{c}_null") for c in frame.columns])
+    )
+    for i, x, y, _, _ in live:
+        within = ~F.col(f"_x{i}_null") & ~F.col(f"_y{i}_null")
+        bucketed = _bucket_midranks(bucketed, f"_x{i}_b", f"_rx{i}", within)
+        bucketed = _bucket_midranks(bucketed, f"_y{i}_b", f"_ry{i}", within)
+    rhos = bucketed.agg(*[
+        pearson(F.when(~F.col(f"_x{i}_null") & ~F.col(f"_y{i}_null"), F.col(f"_rx{i}")), F.col(f"_ry{i}"))
+        for i, _, _, _, _ in live
+    ]).first()
+    for k, (i, x, y, _, _) in enumerate(live):
+        results[i] = (x, y, results[i][2], rhos[k])
+    return results
+
+
+def approx_spearman(points: DataFrame, x: str, y: str, splits_count: int = 1000, accuracy: int = 10000) -> tuple[int, float | None]:
+    """Approximate Spearman's rho of one pair and its exact count (see :func:`approx_spearman_pairs`)."""
+    _, _, n, rho = approx_spearman_pairs(points, [(x, y)], splits_count, accuracy)[0]
     return n, rho
 
 

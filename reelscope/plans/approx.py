@@ -26,10 +26,8 @@ def approx_rating_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spearman's rho of the focus ratings with plays, from approximate ranks."""
     shared_dir(spark)
     points = E.rating_engagement_points(Tables(spark, tables_dir).fact()).checkpoint()
-    rows = []
-    for rating in ("unexpectedness", "intensity"):
-        n, rho = AP.approx_spearman(points, rating, "plays")
-        rows.append((rating, "plays", n, rho))
+    found = AP.approx_spearman_pairs(points, [("unexpectedness", "plays"), ("intensity", "plays")])
+    rows = [(x, y, n, rho) for x, y, n, rho in found]
     return spark.createDataFrame(rows, "rating string, measure string, n bigint, rho double")
 
 
