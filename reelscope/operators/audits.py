@@ -229,3 +229,20 @@ def rejects_by_reason(classified: DataFrame, prefix: str = "clips/") -> DataFram
         F.count(F.lit(1)).alias("records"), F.countDistinct("path").alias("paths"),
         F.countDistinct("video_id").alias("videos"),
     )
+
+
+def scoring_throughput(classified: DataFrame) -> DataFrame:
+    """Per UTC hour of scoring time: records, distinct paths, model calls (attempts), failed calls'
+    records, their share, and accepted answers; for sizing the model quota of a run."""
+    hour = F.date_trunc("hour", F.col("scored_at")).alias("hour")
+    stats = classified.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.countDistinct("path").alias("paths"),
+        F.sum("attempts").cast("bigint").alias("attempts"),
+        F.count(F.col("error")).alias("errors"),
+        F.count(F.when(F.col("status") == "accepted", 1)).alias("accepted"),
+    )
+    return stats.select(
+        "hour", "records", "paths", "attempts", "errors",
+        (F.col("errors") / F.col("records")).cast("double").alias("error_share"), "accepted",
+    )

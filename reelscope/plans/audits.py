@@ -92,3 +92,8 @@ def resume_unscored_media(spark: SparkSession, tables_dir: str, prefix: str = "c
 def rejects_by_reason(spark: SparkSession, tables_dir: str, prefix: str = "clips/") -> DataFrame:
     """Rejected scoring records per batch and reason: what the quarantine holds."""
     return A.rejects_by_reason(Tables(spark, tables_dir).classified(), prefix)
+
+
+def scoring_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring records, model calls and failures per hour of scoring time."""
+    return A.scoring_throughput(Tables(spark, tables_dir).classified())

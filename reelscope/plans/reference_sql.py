@@ -489,6 +489,14 @@ SELECT {_batch()} AS batch, status AS reason, CAST(count(*) AS BIGINT) AS record
        CAST(count(DISTINCT path) AS BIGINT) AS paths, CAST(count(DISTINCT video_id) AS BIGINT) AS videos
 FROM records WHERE status <> 'accepted' GROUP BY 1, 2"""
 
+SCORING_THROUGHPUT = f"""
+WITH {RECORDS_CTE}
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', scored_at))) AS hour, CAST(count(*) AS BIGINT) AS records,
+  CAST(count(DISTINCT path) AS BIGINT) AS paths, CAST(sum(attempts) AS BIGINT) AS attempts,
+  CAST(count(error) AS BIGINT) AS errors, count(error) / count(*) AS error_share,
+  CAST(count(*) FILTER (WHERE status = 'accepted') AS BIGINT) AS accepted
+FROM records GROUP BY 1"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "list_batches": LIST_BATCHES,
@@ -552,4 +560,5 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_label_agreement": LABEL_AGREEMENT,
     "stream_daily_uploads": STREAM_DAILY_UPLOADS,
     "rejects_by_reason": REJECTS_BY_REASON,
+    "scoring_throughput": SCORING_THROUGHPUT,
 }

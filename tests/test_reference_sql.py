@@ -74,6 +74,7 @@ JOBS = {
     "stream_label_agreement": streams.stream_label_agreement,
     "stream_daily_uploads": streams.stream_daily_uploads,
     "rejects_by_reason": audits.rejects_by_reason,
+    "scoring_throughput": audits.scoring_throughput,
 }
 
 
