@@ -52,3 +52,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(engagement.engagement_by_duration(spark, sf001))
     metadata_scans = [seg for seg in text.split("ReadSchema: ")[1:] if "scraped_at" in seg[:400] or "video_plays" in seg[:400]]
     assert all("user_signature" not in seg.split("\n")[0] for seg in metadata_scans)
+
+
+def test_answers_are_parsed_once_per_record(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from reelscope.functions.answers import answer_object
+    from reelscope.operators.responses import accepted_results, classify_records
+
+    responses = spark.read.parquet(f"{sf001}/model_responses.parquet")
+    validity_only = plan_text(responses.select(answer_object(F.col("raw_response")).isNotNull())).count("parseJson")
+    accepted = plan_text(accepted_results(classify_records(responses))).count("parseJson")
+    assert 0 < accepted <= validity_only
