@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from reelscope.llm.batches import text_slices
 from reelscope.llm.tokens import Encoder, spread, tokenizer_file
 
-BLOCKS = ("part long, block long, n_tokens long, doc_ids binary, doc_symbols binary, doc_tokens binary, "
+BLOCKS = ("part long, start long, n_tokens long, doc_ids binary, doc_symbols binary, doc_tokens binary, "
           "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
 _SLOT_BITS = 21
-_LEFT, _RIGHT = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_LEFT, _RIGHT = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 
 
 def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
@@ -28,17 +28,17 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
     where two frequent pairs overlap, the more frequent one wins. Returns the symbols that remain,
     the marks of document ends among them, and the rules: the pair that symbol ``first_rule + i`` is.
     """
-    symbols, last = ids.astype(np.uint64), last.copy()
+    symbols, last = ids.astype(np.uint32), last.copy()
     rules: list[np.ndarray] = []
     made = 0
     none = 1 << _SLOT_BITS
     while len(symbols) > 1:
-        slot = ((symbols[:-1] * _LEFT + symbols[1:] * _RIGHT) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+        slot = ((symbols[:-1] * _LEFT + symbols[1:] * _RIGHT) >> np.uint32(32 - _SLOT_BITS)).astype(np.int64)
         slot[last[:-1]] = none
         often = np.bincount(slot, minlength=none + 1) >= min_count
         often[none] = False
         places = np.flatnonzero(often[slot])
-        key = symbols[places] << np.uint64(32) | symbols[places + 1]
+        key = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         # Where two pairs share a slot, one of them waits for a later pass.
         named = np.zeros(none, np.uint64)
         named[slot[places]] = key
@@ -47,9 +47,9 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
         found = np.flatnonzero(counts >= min_count)
         found = found[np.argsort(-counts[found], kind="stable")]
         pairs = named[found]
-        rank = np.full(none, len(pairs), np.int64)
+        rank = np.full(none, len(pairs), np.int32)
         rank[found] = np.arange(len(pairs))
-        level = np.full(len(symbols) + 1, 2 * len(pairs) + 2, np.int64)
+        level = np.full(len(symbols) + 1, 2 * len(pairs) + 2, np.int32)
         level[places + 1] = 2 * rank[slot[places]]
         # Runs of one repeated symbol: every other pair, from the left.
         same = np.append(False, (level[1:-1] == level[2:]) & (level[2:] < 2 * len(pairs)))
@@ -73,7 +73,7 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
         keep[chosen + 1] = False
         symbols, last = symbols[keep], last[keep]
     flat = np.concatenate(rules) if rules else np.zeros(0, np.uint64)
-    return symbols.astype(np.uint32), last, np.stack([flat >> np.uint64(32), flat & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+    return symbols, last, np.stack([flat >> np.uint64(32), flat & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
 
 
 class Grammar:
@@ -119,7 +119,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = No
 
     Each document (null or empty text: no ids) is closed by ``end_id``. The file is a Parquet folder
     with a row per block of documents: its grammar rules with their expansion lengths, its symbols,
-    and where each document begins among them. Spark's writer commits whole tasks, so a lost executor
+    where each document ends among them, and the ids that its task wrote before it. Spark's writer commits whole tasks, so a lost executor
     leaves no partial block. Repeated rows are written as often as they occur, null ids first.
     """
     source = tokenizer_file(tokenizer)
@@ -127,7 +127,8 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = No
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(source)
         first_rule = encoder.tokenizer.get_vocab_size() + end_id + 1
-        for number, batch in enumerate(text_slices(batches, max_bytes=16 << 20)):
+        start = 0
+        for batch in text_slices(batches, max_bytes=16 << 20):
             ids, at = encoder.encode(batch.column("text"))
             tokens = np.diff(at) + 1
             ends = np.cumsum(tokens) - 1
@@ -139,12 +140,13 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = No
             lengths = Grammar(first_rule, rules).lengths
             doc_ids = batch.column("doc_id")
             known = np.where(doc_ids.is_valid().to_numpy(zero_copy_only=False), doc_ids.fill_null(0).to_numpy(), np.iinfo(np.int64).min)
-            cells = [TaskContext.get().partitionId(), number, len(closed), known.tobytes(),
+            cells = [TaskContext.get().partitionId(), start, len(closed), known.tobytes(),
                      (np.flatnonzero(marks) + 1).astype(np.int64).tobytes(), tokens.astype(np.int64).tobytes(),
                      first_rule, rules.tobytes(), lengths.astype(np.uint32).tobytes(), symbols.tobytes()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], pa.binary() if isinstance(x, bytes) else pa.int64()) for x in cells],
                 [c.split()[0] for c in BLOCKS.split(", ")])
+            start += len(closed)
 
     chosen = documents.selectExpr("cast(doc_id as long) doc_id", "text")
     n = partitions or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -158,13 +160,9 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
     """
     stored = spark.read.parquet(path)
-    blocks = stored.select("part", "block", "n_tokens")
-    parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-    # One row per written task: small however long the texts are.
+    parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    # One row for each task that wrote: few enough to order in one place and to send to every task.
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    inner = Window.partitionBy("part").orderBy("block")
-    firsts = blocks.join(parts, "part").select(
-        "part", "block", (F.col("before") + F.sum("n_tokens").over(inner) - F.col("n_tokens")).alias("first"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,9 +175,9 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                 doc_ids = np.frombuffer(row["doc_ids"], np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(doc_ids, mask=doc_ids == np.iinfo(np.int64).min),
-                    pa.array(ends - sizes + row["first"]),
+                    pa.array(ends - sizes + row["start"] + row["before"]),
                     pa.array([ids[b - n: b].tobytes() for b, n in zip(ends.tolist(), sizes.tolist())], pa.binary())],
                     ["doc_id", "start", "ids"])
 
-    columns = ["doc_ids", "doc_tokens", "first_rule", "rules", "rule_lengths", "symbols", "first"]
-    return stored.join(firsts, ["part", "block"]).select(*columns).mapInArrow(documents, "doc_id long, start long, ids binary")
+    columns = ["doc_ids", "doc_tokens", "first_rule", "rules", "rule_lengths", "symbols", "start", "before"]
+    return stored.join(F.broadcast(parts), "part").select(*columns).mapInArrow(documents, "doc_id long, start long, ids binary")
