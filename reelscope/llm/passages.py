@@ -165,7 +165,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=4 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             words, bounds = word_hashes(batch.column("text"))
             found = [seeds(words[a:b], size, window) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             owner = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
@@ -199,7 +199,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
     members = Members(chained.select("doc_id").union(chained.select("source_id")).distinct())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=4 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             batch = batch.filter(pa.array(members.among(batch.column("doc_id").to_numpy())))
             words, bounds = word_hashes(batch.column("text"))
             short = (words >> np.uint64(32)).astype(np.uint32)

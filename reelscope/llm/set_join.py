@@ -162,7 +162,7 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tops, seen = threshold.classes(1 << 20), set()
-        for batch in text_slices(batches, max_bytes=4 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             found, nodes, counts = [], [], []
             for elements in _sets(batch.column("text"), size):
                 if len(elements) > tops[-1]:
@@ -186,7 +186,7 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in text_slices(batches, max_bytes=4 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             sets = list(_sets(batch.column("text"), size))
             nodes = [_identity(x) if len(x) else None for x in sets]
             needed = members.among(np.array([x or 0 for x in nodes], np.int64))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.batches import mix, text_bytes
+from reelscope.llm.batches import mix, text_bytes, text_slices
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -120,7 +120,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame, per_class: int = 4000,
         F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
     def extract(batches):
-        for batch in batches:
+        for batch in text_slices(batches, max_bytes=1 << 20):
             hashes, rows = _distinct(*text_features(batch.column("text")))
             cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes.view(np.int64)))
@@ -151,7 +151,8 @@ def severity(text: Column, model: SeverityModel) -> Column:
     """The expected severity grade of each text; nulls count as empty."""
     @F.pandas_udf("double")
     def grade(texts: pd.Series) -> pd.Series:
-        parts = [model.severity(pa.array(texts[i: i + 500], pa.string())) for i in range(0, len(texts), 500)]
+        column = pa.record_batch([pa.array(texts, pa.string())], ["text"])
+        parts = [model.severity(part.column("text")) for part in text_slices(iter([column]), max_bytes=1 << 20)]
         return pd.Series(np.concatenate([*parts, np.zeros(0)]))
 
     return grade(text)
