@@ -23,7 +23,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into row slices of about ``max_bytes`` of text, one row at least."""
+    """Cut batches into row slices of about ``max_bytes`` of text, one row at least.
+
+    Python workers serve one task after another, so at the end unused Arrow memory goes back.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // max_bytes
@@ -31,6 +34,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

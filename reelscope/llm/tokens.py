@@ -76,16 +76,17 @@ class Encoder:
 
     def distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, joined, and the number of ids of each."""
-        found: list[list[int]] = []
+        ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(pieces), 20_000):
             part = pieces.slice(at, 20_000)
             plain = pc.match_substring_regex(part, _WORD).to_numpy(zero_copy_only=False)
             texts = part.to_pylist()
             others = iter(self.tokenizer.encode_batch_fast(
                 [x for x, p in zip(texts, plain) if not p], add_special_tokens=False))
-            found += [self._word(x) if p else next(others).ids for x, p in zip(texts, plain)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
+            found = [self._word(x) if p else next(others).ids for x, p in zip(texts, plain)]
+            counts.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(counts[-1].sum())))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def _word(self, text: str) -> list[int]:
         """Ids of letters after at most one space: one word, so the merges apply to it as it is."""
