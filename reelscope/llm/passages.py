@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -239,10 +238,10 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.groupBy(F.col("doc_id").alias("__of")).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("__spans"))
 
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for text, spans in zip(texts, found):
+        for text, spans in zip(texts.to_pylist(), found.to_pylist()):
             raw = np.frombuffer(text.encode(), np.uint8)
             solid = (raw != 32) & ((raw < 9) | (raw > 13))
             begins = np.append(np.flatnonzero(solid & np.append(True, ~solid[:-1])), len(raw))
@@ -250,7 +249,7 @@ def without_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
             for span in spans:
                 keep[begins[span["start"]]: begins[span["end"]]] = False
             out.append(raw[keep].tobytes().decode())
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
 
     joined = documents.join(spans, documents["doc_id"] == spans["__of"], "left")
     repeated = F.col("__spans").isNotNull() & F.col("text").isNotNull()

@@ -11,7 +11,6 @@ import zlib
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex")
 SPANS = "array<struct<kind:string,start:long,end:long,layer:string>>"
+_SPAN_LIST = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("layer", pa.string())]))
 
 _ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -133,8 +133,9 @@ def find_secrets(text: str) -> list[dict]:
     return [{"kind": k, "start": a, "end": b, "layer": found[k, a, b]} for k, a, b in order]
 
 
-def _suspects(texts: pd.Series) -> np.ndarray:
-    return pc.fill_null(pc.match_substring_regex(pa.array(texts, pa.large_string()), _ANY), False).to_numpy(zero_copy_only=False)
+def _suspects(texts: pa.Array) -> list[tuple[str | None, bool]]:
+    """Each text, and whether it can hold a secret or an encoded layer."""
+    return list(zip(texts.to_pylist(), pc.fill_null(pc.match_substring_regex(texts, _ANY), False).to_pylist()))
 
 
 def secret_spans(text: Column) -> Column:
@@ -143,19 +144,19 @@ def secret_spans(text: Column) -> Column:
     ``start`` and ``end`` (exclusive) count code points of the text. ``layer`` names the encodings
     around a secret, as in ``/base64/url``; it is empty for one that stands in the text as it is.
     """
-    @F.pandas_udf(SPANS)
-    def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([find_secrets(x) if s else [] for x, s in zip(texts, _suspects(texts))], dtype=object)
+    @F.arrow_udf(SPANS)
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([find_secrets(x) if suspect else [] for x, suspect in _suspects(texts)], _SPAN_LIST)
 
     return scan(text)
 
 
 def redacted(text: Column, mark: str = "[secret]") -> Column:
     """Each text with its secrets replaced by ``mark``; clean texts and nulls stay as they are."""
-    @F.pandas_udf("string")
-    def redact(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
         out = []
-        for x, suspect in zip(texts, _suspects(texts)):
+        for x, suspect in _suspects(texts):
             if suspect:
                 parts, at = [], 0
                 for span in find_secrets(x):
@@ -164,7 +165,7 @@ def redacted(text: Column, mark: str = "[secret]") -> Column:
                     at = max(at, span["end"])
                 x = "".join([*parts, x[at:]])
             out.append(x)
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
 
     return redact(text)
 

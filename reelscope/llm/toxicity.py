@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,11 +148,11 @@ def fit_severity(documents: DataFrame, labels: DataFrame, per_class: int = 4000,
 
 def severity(text: Column, model: SeverityModel) -> Column:
     """The expected severity grade of each text; nulls count as empty."""
-    @F.pandas_udf("double")
-    def grade(texts: pd.Series) -> pd.Series:
-        column = pa.record_batch([pa.array(texts, pa.string())], ["text"])
+    @F.arrow_udf("double")
+    def grade(texts: pa.Array) -> pa.Array:
+        column = pa.record_batch([texts], ["text"])
         parts = [model.severity(part.column("text")) for part in text_slices(iter([column]), max_bytes=1 << 20)]
-        return pd.Series(np.concatenate([*parts, np.zeros(0)]))
+        return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
     return grade(text)
 
