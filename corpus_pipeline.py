@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm import packing, passages, secrets, set_join, toxicity
+from reelscope.llm.membership import Members
 from reelscope.session import fresh_path, read_table
 
 
@@ -23,8 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that of the smallest id, of each group that shares 80 % of its five-word shingles."""
     groups = set_join.similar_texts(docs, size=5, part=80, whole=100)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = groups.where("doc_id != component_id").select("doc_id").checkpoint()
+    # Most texts are no copy of another, and need not move for the join.
+    suspect = Members(copies).maybe(F.col("doc_id"))
+    kept = docs.where(suspect).join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(~suspect).union(kept)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

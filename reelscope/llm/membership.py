@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORDS = 1 << 18
@@ -22,3 +24,11 @@ class Members:
     def among(self, values: np.ndarray) -> np.ndarray:
         """Whether each value may be a member."""
         return (self.bits[values >> 6 & _WORDS - 1] >> (values & 63) & 1).astype(bool)
+
+    def maybe(self, column: Column) -> Column:
+        """Whether each value of a column may be a member, so that only such rows need a join."""
+        @F.arrow_udf("boolean")
+        def look_up(values: pa.Array) -> pa.Array:
+            return pa.array(self.among(pc.fill_null(values, 0).to_numpy(zero_copy_only=False)))
+
+        return look_up(column.cast("long"))
