@@ -112,6 +112,37 @@ def rating_distribution(accepted: DataFrame) -> DataFrame:
     return counts.select("field", "value", "n", (F.col("n") / total).cast("double").alias("share"))
 
 
+def rescore_consistency(accepted: DataFrame) -> DataFrame:
+    """How far answers for the same video agree, per numeric field, over all pairs of answers.
+
+    Pairs are counted from the distinct values of a video, in order, and never listed: a value that occurs
+    ``n`` times pairs with itself and with everything before it. NULLs come last, so what stands before
+    them are the values they miss. Fields without a pair have NULL rates.
+    """
+    long = accepted.select("video_id", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in rubric.NUMERIC_FIELDS
+    ])).alias("_v")).select("video_id", "_v.field", "_v.value")
+    counts = long.groupBy("video_id", "field", "value").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("video_id", "field").orderBy(F.asc_nulls_last("value")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    value, n = F.col("value").cast("double"), F.col("n")
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    total_before = F.coalesce(F.sum(n * value).over(earlier), F.lit(0.0))
+    same = F.when(value.isNotNull(), (n * (n - 1) / 2).cast("long")).otherwise(0)
+    found = counts.select(
+        "field", same.alias("same"),
+        F.when(value.isNotNull(), n * before).otherwise(0).alias("unlike"),
+        F.when(value.isNull(), n * before).otherwise(0).alias("missing"),
+        F.when(value.isNotNull(), n * (value * before - total_before)).otherwise(0.0).alias("difference"),
+    ).groupBy("field").agg(*[F.sum(c).alias(c) for c in ("same", "unlike", "missing", "difference")])
+    fields = accepted.sparkSession.createDataFrame([(f,) for f in rubric.NUMERIC_FIELDS], "field string")
+    pairs = F.coalesce(F.col("same") + F.col("unlike"), F.lit(0))
+    some = F.when(pairs > 0, pairs)
+    return fields.join(found, "field", "left").select(
+        "field", pairs.alias("pairs"), F.coalesce("missing", F.lit(0)).cast("long").alias("one_missing"),
+        (F.col("same") / some).alias("exact_rate"), (F.col("difference") / some).alias("mean_abs_diff"))
+
+
 def follower_changes(metadata: DataFrame) -> DataFrame:
     """Every change in a creator's follower count between consecutive scrapes.
 

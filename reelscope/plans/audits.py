@@ -42,6 +42,11 @@ def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.rating_distribution(Tables(spark, tables_dir).results())
 
 
+def rescore_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model agrees with itself on videos that were scored more than once."""
+    return A.rescore_consistency(Tables(spark, tables_dir).results())
+
+
 def follower_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of a creator's follower count between consecutive scrapes."""
     return A.follower_changes(Tables(spark, tables_dir).video_metadata)
