@@ -9,7 +9,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.batches import mix, shingle_hashes, sorted_runs, text_slices, word_hashes
@@ -177,10 +177,10 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
                                                   pa.array(np.repeat(np.array(nodes), counts))], ["key", "node"])
 
     keyed = docs.select("text").mapInArrow(keys, "key long, node long")
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    met = keyed.join(shared, "key").distinct().checkpoint()
-    hubs = met.groupBy("key").agg(F.min("node").alias("hub"))
-    families = connected_components(met.join(hubs, "key").where("node != hub").select("node", "hub").distinct()).checkpoint()
+    # A key moves once, sorted beside its equals; no key has many rows of the table, as every set has many keys.
+    hub = F.min("node").over(Window.partitionBy("key"))
+    met = keyed.select("node", hub.alias("hub")).where("node != hub").distinct().checkpoint()
+    families = connected_components(met).checkpoint()
 
     members = Members(families.select("node"))
 
