@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -128,7 +128,7 @@ def _compare(cell: pa.Table, threshold: Threshold) -> tuple[np.ndarray, np.ndarr
     starts = np.cumsum(sizes) - sizes
     flags = np.zeros(int(ids.max()) + 1, np.int32)
     near, links = nodes.copy(), np.zeros(len(nodes), np.int64)
-    across = second.any() and not second.all()
+    across = cell["low"][0] != cell["high"][0]
     for i in range(len(nodes)):
         own = ids[starts[i]: starts[i] + sizes[i]]
         flags[own] = 1
@@ -143,7 +143,7 @@ def _compare(cell: pa.Table, threshold: Threshold) -> tuple[np.ndarray, np.ndarr
     return nodes, near, links
 
 
-def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: int = 100, block: int = 256) -> DataFrame:
+def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: int = 100, block: int = 1 << 18) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     A document's set holds its distinct shingles of ``size`` words, or its whole word sequence if it has
@@ -153,8 +153,8 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
     as documents of their own; rows with a null ``doc_id`` are grouped too. Other columns play no part.
 
     Equal sets are one node throughout, so copies are never paired. Nodes that share a key (see
-    ``set_keys``) form families; inside a family, blocks of at most about ``block`` sets are compared
-    exactly, and only one row per set leaves a task.
+    ``set_keys``) form families. A family with more than ``block`` shingles is cut into blocks of about that
+    many, by set size, and only blocks whose sizes allow a link are compared, exactly.
     """
     spark = documents.sparkSession
     threshold = Threshold(part, whole)
@@ -200,13 +200,24 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
     path = fresh_path(spark, "shingle-sets")
     docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, elements binary").write.parquet(path)
     described = spark.read.parquet(path)
-    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    placed = families.join(blocks, "component").withColumn("own", F.expr("pmod(xxhash64(node), blocks)").cast("int"))
+    nodes = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
+
+    # Linked sets are at most one level apart; the width has a margin for rounding.
+    level = F.floor(F.log("size") / max(1.001 * log(whole / part), 0.001))
+    placed = families.join(nodes, "node").select("component", "node", "copies", "size", level.alias("level"))
+    family = Window.partitionBy("component")
+    levels = placed.groupBy("component", "level").agg(F.sum("size").alias("total")).withColumn(
+        "whole", F.sum("total").over(family) <= block).withColumn("blocks", F.ceil(F.col("total") / block))
+    upward = family.orderBy("level")
+    levels = levels.withColumn("end", F.sum("blocks").over(upward)).withColumn("begin", F.expr("end - blocks"))
+    levels = levels.withColumns({
+        "low": F.when(F.lag("level").over(upward) == F.col("level") - 1, F.lag("begin").over(upward)).otherwise(F.col("begin")),
+        "high": F.when(F.lead("level").over(upward) == F.col("level") + 1, F.lead("end").over(upward)).otherwise(F.col("end"))})
+    placed = placed.join(levels, ["component", "level"]).select(
+        "component", "node", "copies", F.expr("if(whole, 0, begin + pmod(xxhash64(node), blocks))").alias("own"),
+        F.expr("if(whole, array(0L), sequence(low, high - 1))").alias("others"))
     sets = described.where("elements is not null").select("node", "elements").dropDuplicates(["node"])
-    cells = placed.join(sets, "node").join(nodes.select("node", "copies"), "node").select(
-        "component", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"), "node", "copies", "elements").select(
+    cells = placed.join(sets, "node").withColumn("other", F.explode("others")).select(
         "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
         (F.col("own") > F.col("other")).alias("second"), "node", "copies", "elements")
 

@@ -176,7 +176,7 @@ def test_jaccard_groups(spark, size, part):
                 links[i] += 1
                 links[j] += 1
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
-    got = set_join.similar_texts(table(spark, texts), size, part, block=8).orderBy("doc_id").collect()
+    got = set_join.similar_texts(table(spark, texts), size, part, block=500).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(i, len(s), group[i], links[i]) for i, s in enumerate(sets)]
 
 
