@@ -143,7 +143,7 @@ def _compare(cell: pa.Table, threshold: Threshold) -> tuple[np.ndarray, np.ndarr
     return nodes, near, links
 
 
-def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: int = 100, block: int = 1 << 18) -> DataFrame:
+def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: int = 100, block: int = 1 << 17) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links`` for every document.
 
     A document's set holds its distinct shingles of ``size`` words, or its whole word sequence if it has
