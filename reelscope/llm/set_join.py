@@ -18,6 +18,8 @@ from reelscope.llm.membership import Members
 from reelscope.session import fresh_path
 
 _GROWTH = 1.25
+#: One key in so many, of those that may differ, is left out for being popular.
+_POPULAR = 6
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,10 @@ def _subset_keys(values: np.ndarray, threshold: Threshold) -> np.ndarray:
 def _slice_keys(elements: np.ndarray, values: np.ndarray, differ: int) -> np.ndarray:
     """Keys for the content of slices of the hash range, of which linked sets share at least one.
 
-    At most ``differ`` of the slices are unlike in two linked sets. So the first ``differ + 1`` slices of
-    each, in an order common to all sets, have one in common. Slices with most elements come first: their
-    content is the least likely to be equal by chance.
+    At most ``differ`` of the slices are unlike in two linked sets. Each set can leave out its last slices,
+    in an order common to all sets, as long as ``differ + 1`` remain: the sets still have one in common. The
+    slices with fewest elements are left out here, being the most likely to be equal by chance, and
+    ``differ // _POPULAR`` more once it is known how many sets have each key.
     """
     slices = differ + differ // 4 + 2
     own = ((elements >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
@@ -80,11 +83,14 @@ def _slice_keys(elements: np.ndarray, values: np.ndarray, differ: int) -> np.nda
     sums = np.append(np.uint64(0), np.cumsum(values))
     ends = np.cumsum(counts)
     keys = mix((sums[ends] - sums[ends - counts]) ^ (np.arange(slices, dtype=np.uint64) << np.uint64(32)) ^ np.uint64(slices))
-    return keys[np.lexsort((keys, -counts))[: differ + 1]]
+    return keys[np.lexsort((keys, -counts))[: differ + 1 + differ // _POPULAR]]
 
 
-def set_keys(elements: np.ndarray, threshold: Threshold, tops: list[int]) -> np.ndarray:
-    """Keys of a set such that any two linked sets share at least one.
+def set_keys(elements: np.ndarray, threshold: Threshold, tops: list[int]) -> dict[int, np.ndarray]:
+    """Keys of a set such that any two linked sets share at least one, by how many slices may differ.
+
+    Subsets stand under 0. Two sets that link still share a key when each leaves out its
+    ``differ // _POPULAR`` most popular ones.
 
     The larger set of a pair decides how they meet. If it is light, both list the subsets that their
     intersection could be. If not, both cut the hash range into the same slices, and the content of a
@@ -94,13 +100,13 @@ def set_keys(elements: np.ndarray, threshold: Threshold, tops: list[int]) -> np.
     n = len(elements)
     values = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
     own, last = np.searchsorted(tops, [n, n * threshold.whole // threshold.part])
-    keys = []
+    keys = {}
     for level in range(own, last + 1):
         if level == 0:
-            keys.append(_subset_keys(values, threshold))
-        else:
-            keys.append(_slice_keys(elements, values, threshold.differ(tops[level])))
-    return np.concatenate(keys)
+            keys[0] = _subset_keys(values, threshold)
+        elif (differ := threshold.differ(tops[level])) not in keys:
+            keys[differ] = _slice_keys(elements, values, differ)
+    return keys
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -163,23 +169,31 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tops, seen = threshold.classes(1 << 20), set()
         for batch in text_slices(batches, max_bytes=1 << 20):
-            found, nodes, counts = [], [], []
+            found, nodes, differ, counts = [], [], [], []
             for elements in _sets(batch.column("text"), size):
                 if len(elements) > tops[-1]:
                     tops = threshold.classes(2 * len(elements))
                 if len(elements) and (node := _identity(elements)) not in seen:
                     seen.add(node)
-                    found.append(set_keys(elements, threshold, tops))
-                    nodes.append(node)
-                    counts.append(len(found[-1]))
+                    for may_differ, own in set_keys(elements, threshold, tops).items():
+                        found.append(own)
+                        nodes.append(node)
+                        differ.append(may_differ)
+                        counts.append(len(own))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)),
-                                                  pa.array(np.repeat(np.array(nodes), counts))], ["key", "node"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(np.array(nodes), counts)),
+                    pa.array(np.repeat(np.array(differ, np.int32), counts))], ["key", "node", "differ"])
 
-    keyed = docs.select("text").mapInArrow(keys, "key long, node long")
+    keyed = docs.select("text").mapInArrow(keys, "key long, node long, differ int")
     # A key moves once, sorted beside its equals; no key has many rows of the table, as every set has many keys.
-    hub = F.min("node").over(Window.partitionBy("key"))
-    met = keyed.select("node", hub.alias("hub")).where("node != hub").distinct().checkpoint()
+    same_key = Window.partitionBy("key")
+    shared = keyed.withColumns({"hub": F.min("node").over(same_key), "last": F.max("node").over(same_key),
+                                "sets": F.count("*").over(same_key)}).where("hub != last")
+    # Texts with a common passage share popular keys only, and linked ones others as well.
+    place = F.dense_rank().over(Window.partitionBy("node", "differ").orderBy(F.desc("sets"), "key"))
+    telling = shared.select("key", "node", "differ", place.alias("place")).where(f"place > differ div {_POPULAR}")
+    met = telling.select("node", F.min("node").over(same_key).alias("hub")).where("node != hub").distinct().checkpoint()
     families = connected_components(met).checkpoint()
 
     members = Members(families.select("node"))
