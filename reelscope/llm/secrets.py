@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -39,6 +40,10 @@ class Layer(NamedTuple):
     highs: np.ndarray
     path: str
 
+    def identity(self) -> tuple[str, bytes]:
+        """The decoded text and a digest of the places it stands for."""
+        return self.text, hashlib.sha256(np.concatenate([self.lows, self.highs])).digest()
+
 
 def _matches(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of each secret in one layer."""
@@ -116,18 +121,20 @@ def find_secrets(text: str) -> list[dict]:
     """Secrets of a text and of all layers below it, as spans of the text itself.
 
     A worklist holds the layers still to scan. Every layer is scanned and unwrapped once: a text that
-    was met before is skipped, which ends cycles. A secret inside base64 spans the whole encoded run.
+    was met before at the same place is skipped, which ends cycles, while copies elsewhere have spans of
+    their own. A secret inside base64 spans the whole encoded run.
     """
     place = np.arange(len(text))
-    work, seen, found = [Layer(text, place, place + 1, "")], {text}, {}
+    whole = Layer(text, place, place + 1, "")
+    work, seen, found = [whole], {whole.identity()}, {}
     while work:
         layer = work.pop()
         for kind, a, b in _matches(layer.text):
             span = (kind, int(layer.lows[a]), int(layer.highs[b - 1]))
             found[span] = min(found.get(span, layer.path), layer.path)
         for below in _below(layer):
-            if below.text not in seen:
-                seen.add(below.text)
+            if (identity := below.identity()) not in seen:
+                seen.add(identity)
                 work.append(below)
     order = sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
     return [{"kind": k, "start": a, "end": b, "layer": found[k, a, b]} for k, a, b in order]

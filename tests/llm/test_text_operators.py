@@ -150,6 +150,15 @@ def test_secrets_below_encodings(spark):
     assert redacted == [None, "", '[secret]"', '[secret]" [secret]"', "plain", bomb]
 
 
+def test_every_copy_of_an_encoded_secret_is_found(spark):
+    # The credential is made up for the test.
+    once = base64.b64encode(b"password = hunter2hunter2").decode()
+    twice = base64.b64encode(f"see {once} there".encode()).decode()
+    text = f"a {once} b {twice} c {once} d"
+    assert [text[s["start"]: s["end"]] for s in secrets.find_secrets(text)] == [once, twice, once]
+    assert table(spark, [text]).select(secrets.redacted(F.col("text"))).first()[0] == "a [secret] b [secret] c [secret] d"
+
+
 def near_copies(rng: random.Random) -> list[str | None]:
     texts: list[str | None] = [None, "", " \n", "Ba ke", "ba KE", "ba ke lo", "x"]
     for n in (4, 6, 7, 9, 14, 18, 25, 60, 200):
