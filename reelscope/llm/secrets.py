@@ -30,6 +30,7 @@ _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A text without a match has neither a secret nor an encoded layer.
 _ANY = (r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|%[0-9A-Fa-f]{2}|\\[ux]|&#|"
         r"[A-Za-z0-9+/_-]{16}")
+_SUSPECT = re.compile(_ANY)
 
 
 class Layer(NamedTuple):
@@ -66,15 +67,6 @@ def _inflate(data: bytes) -> bytes | None:
     return None
 
 
-def _readable(data: bytes) -> str | None:
-    """The text of UTF-8 data without control characters; None for anything else."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
-
 def _unescaped(layer: Layer, pattern: re.Pattern, name: str) -> Layer | None:
     """The layer with all escapes of one kind replaced by their characters."""
     parts, lows, highs, at = [], [], [], 0
@@ -99,7 +91,11 @@ def _unescaped(layer: Layer, pattern: re.Pattern, name: str) -> Layer | None:
 
 
 def _below(layer: Layer) -> list[Layer]:
-    """The layers directly below one: its escapes undone, and each readable base64 run decoded."""
+    """The layers directly below one: its escapes undone, and each base64 run decoded.
+
+    Decoded data may hold any character, and bytes that are not UTF-8; it is left out only where it can
+    hold neither a secret nor a further layer.
+    """
     found = [x for x in (_unescaped(layer, _URL, "url"), _unescaped(layer, _UNICODE, "unicode")) if x]
     for match in _BASE64.finditer(layer.text):
         body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
@@ -111,7 +107,7 @@ def _below(layer: Layer) -> list[Layer]:
             continue
         while (inner := _inflate(data)) is not None and inner != data:
             data, path = inner, f"{path}/compressed"
-        if (text := _readable(data)) is not None:
+        if _SUSPECT.search(text := data.decode("utf-8", "replace")):
             low, high = layer.lows[match.start()], layer.highs[match.end() - 1]
             found.append(Layer(text, np.full(len(text), low), np.full(len(text), high), path))
     return found

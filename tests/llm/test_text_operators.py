@@ -159,6 +159,15 @@ def test_every_copy_of_an_encoded_secret_is_found(spark):
     assert table(spark, [text]).select(secrets.redacted(F.col("text"))).first()[0] == "a [secret] b [secret] c [secret] d"
 
 
+@pytest.mark.parametrize("odd", ["\u00a0".encode(), b"\xef\xbb\xbf", "\u200b".encode(), b"\x00", b"\x1b", "é".encode("latin-1")])
+def test_encoded_secrets_beside_unusual_characters(odd):
+    # The credential is made up for the test.
+    data = odd + b" password = hunter2hunter2"
+    for layer in (data, gzip.compress(data)):
+        run = base64.b64encode(layer).decode()
+        assert [(s["start"], s["end"]) for s in secrets.find_secrets(f"a {run} b")] == [(2, 2 + len(run))]
+
+
 def near_copies(rng: random.Random) -> list[str | None]:
     texts: list[str | None] = [None, "", " \n", "Ba ke", "ba KE", "ba ke lo", "x"]
     for n in (4, 6, 7, 9, 14, 18, 25, 60, 200):
