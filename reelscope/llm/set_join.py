@@ -54,11 +54,16 @@ class Threshold:
     def classes(self, longest: int) -> list[int]:
         """Upper bounds of the size classes: the light sets first, then classes of growing size."""
         tops = [self.light()]
-        while tops[-1] < longest:
-            tops.append(int(tops[-1] * _GROWTH) + 1)
+        extend(tops, longest)
         return tops
 
 
+def extend(tops: list[int], longest: int) -> None:
+    """Add size classes until sets of ``longest`` elements have one."""
+    while tops[-1] < longest:
+        tops.append(int(tops[-1] * _GROWTH) + 1)
+
+
 def _subset_keys(values: np.ndarray, threshold: Threshold) -> np.ndarray:
     """A key for each subset of the sizes that an intersection with a linked set can have."""
     total, n = values.sum(dtype=np.uint64), len(values)
@@ -89,6 +94,8 @@ def _slice_keys(elements: np.ndarray, values: np.ndarray, differ: int) -> np.nda
 def set_keys(elements: np.ndarray, threshold: Threshold, tops: list[int]) -> dict[int, np.ndarray]:
     """Keys of a set such that any two linked sets share at least one, by how many slices may differ.
 
+    ``tops`` grows if a set that links with this one could be larger than all its classes.
+
     Subsets stand under 0. Two sets that link still share a key when each leaves out its
     ``differ // _POPULAR`` most popular ones.
 
@@ -99,7 +106,9 @@ def set_keys(elements: np.ndarray, threshold: Threshold, tops: list[int]) -> dic
     """
     n = len(elements)
     values = mix(elements ^ np.uint64(0x5851F42D4C957F2D))
-    own, last = np.searchsorted(tops, [n, n * threshold.whole // threshold.part])
+    largest = n * threshold.whole // threshold.part
+    extend(tops, largest)
+    own, last = np.searchsorted(tops, [n, largest])
     keys = {}
     for level in range(own, last + 1):
         if level == 0:
@@ -171,8 +180,6 @@ def similar_texts(documents: DataFrame, size: int = 5, part: int = 80, whole: in
         for batch in text_slices(batches, max_bytes=1 << 20):
             found, nodes, differ, counts = [], [], [], []
             for elements in _sets(batch.column("text"), size):
-                if len(elements) > tops[-1]:
-                    tops = threshold.classes(2 * len(elements))
                 if len(elements) and (node := _identity(elements)) not in seen:
                     seen.add(node)
                     for may_differ, own in set_keys(elements, threshold, tops).items():

@@ -198,6 +198,14 @@ def test_jaccard_groups(spark, size, part):
     assert [tuple(r) for r in got] == [(i, len(s), group[i], links[i]) for i, s in enumerate(sets)]
 
 
+def test_sets_near_the_last_size_class_have_keys():
+    threshold = set_join.Threshold(80, 100)
+    tops = threshold.classes(500)
+    elements = np.unique(set_join.mix(np.arange(tops[-1] * 5 // 4, dtype=np.uint64)))
+    small, large = (set_join.set_keys(x, threshold, list(tops)) for x in (elements[: tops[-1]], elements))
+    assert any(np.isin(small[level], large[level]).any() for level in small.keys() & large.keys())
+
+
 def test_jaccard_of_an_empty_table(spark):
     assert set_join.similar_texts(table(spark, [])).count() == 0
 
