@@ -125,27 +125,58 @@ def _extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     return best, int(equal[:best].sum())
 
 
-def align(words: np.ndarray, source: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """Passages along a chain: start and end in both texts, and the number of words that agree.
+def _word_by_word(words: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """A step for each pair of words."""
+    return np.stack([np.ones(len(words), np.int64), np.ones(len(words), np.int64), words == source], 1)
 
-    A chain is parted where less than half of the words between two of its runs agree.
+
+def align(words: np.ndarray, source: np.ndarray, runs: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """Where a chain begins in both texts, and its steps: words taken from either text, and how many agree.
+
+    A step is a pair of words, or all that differs between two runs.
+    """
+    (a, b), (c, d) = runs[0, :2].tolist(), (runs[-1, :2] + runs[-1, 2]).tolist()
+    left, _ = _extension(words[:a][::-1], source[:b][::-1])
+    right, _ = _extension(words[c:], source[d:])
+    steps = [_word_by_word(words[a - left: a], source[b - left: b])]
+    for i, (at, source_at, n) in enumerate(runs.tolist()):
+        steps.append(_word_by_word(words[at: at + n], source[source_at: source_at + n]))
+        if i + 1 < len(runs):
+            gap, source_gap = words[at + n: runs[i + 1, 0]], source[source_at + n: runs[i + 1, 1]]
+            if len(gap) == len(source_gap):
+                steps.append(_word_by_word(gap, source_gap))
+            else:
+                steps.append(np.array([[len(gap), len(source_gap), _common(gap, source_gap)]]))
+    steps.append(_word_by_word(words[c: c + right], source[d: d + right]))
+    return a - left, b - left, np.concatenate(steps)
+
+
+def alike(steps: np.ndarray, min_words: int, min_share: float) -> Iterator[tuple[int, int]]:
+    """First and last (exclusive) step of the longest stretch of which ``min_share`` agrees, then of those beside it.
+
+    The ends of a stretch are cut back to where the texts stop being alike, by the measure of ``_extension``.
     """
-    parts, common = [[runs[0]]], [0]
-    for run, after in zip(runs[:-1], runs[1:]):
-        gap, source_gap = words[run[0] + run[2]: after[0]], source[run[1] + run[2]: after[1]]
-        same = _common(gap, source_gap)
-        if 2 * same >= max(len(gap), len(source_gap)):
-            parts[-1].append(after)
-            common[-1] += same
-        else:
-            parts.append([after])
-            common.append(0)
-    for part, same in zip(parts, common):
-        same += sum(int((words[a: a + n] == source[b: b + n]).sum()) for a, b, n in part)
-        (a, b), (c, d) = part[0][:2].tolist(), (part[-1][:2] + part[-1][2]).tolist()
-        left, more = _extension(words[:a][::-1], source[:b][::-1])
-        right, most = _extension(words[c:], source[d:])
-        yield a - left, c + right, b - left, d + right, same + more + most
+    own = np.append(0, np.cumsum(steps[:, 0]))
+    wide = steps[:, :2].max(1)
+    surplus = np.append(0, np.cumsum(steps[:, 2] - min_share * wide))
+    gain = np.append(0, np.cumsum(3 * steps[:, 2] - 2 * wide))
+    work = [(0, len(steps))]
+    while work:
+        low, high = work.pop()
+        part = surplus[low: high + 1]
+        # For each end, the first beginning from which enough agrees.
+        first = low + np.searchsorted(-np.minimum.accumulate(part), -part - 1e-6)
+        length = own[low: high + 1] - own[first]
+        last = int(length.argmax())
+        if length[last] < min_words:
+            continue
+        begin, end = int(first[last]), low + last
+        tight_end = end - int(gain[begin: end + 1][::-1].argmax())
+        tight_begin = begin + int(gain[begin: tight_end + 1].argmin())
+        if own[tight_end] - own[tight_begin] >= min_words:
+            begin, end = tight_begin, tight_end
+        yield begin, end
+        work += [(low, begin), (end, high)]
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: float = 0.8, size: int = 8,
@@ -219,9 +250,11 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
             for row in batch.to_pylist():
                 shift = max(0, row["start"] - _MARGIN), max(0, row["source_start"] - _MARGIN)
                 runs = np.frombuffer(row["runs"], np.int32).reshape(-1, 3) - np.array([*shift, 0])
-                for a, b, c, d, same in align(np.frombuffer(row["own"], np.uint32), np.frombuffer(row["source"], np.uint32), runs):
-                    if b - a >= min_words and same >= min_share * (b - a):
-                        rows.append((row["doc_id"], a + shift[0], b + shift[0], row["source_id"], c + shift[1], d + shift[1], same))
+                a, b, steps = align(np.frombuffer(row["own"], np.uint32), np.frombuffer(row["source"], np.uint32), runs)
+                ends = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(steps, 0)]) + np.array([a + shift[0], b + shift[1], 0])
+                for first, last in alike(steps, min_words, min_share):
+                    (start, source_start, before), (end, source_end, same) = ends[first].tolist(), ends[last].tolist()
+                    rows.append((row["doc_id"], start, end, row["source_id"], source_start, source_end, same - before))
             columns = list(zip(*rows)) or [[]] * 7
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns],
                                              ["doc_id", "start", "end", "source_id", "source_start", "source_end", "same"])

@@ -245,6 +245,13 @@ def test_passages_with_small_changes(spark):
     assert passages.repeated_passages(table(spark, [])).count() == 0
 
 
+def test_exact_passages_beside_a_rewritten_one(spark):
+    first = [f"w{i}" for i in range(350)]
+    second = [f"new{i}" if 100 <= i < 250 and i % 2 else w for i, w in enumerate(first)]
+    found = passages.repeated_passages(table(spark, [" ".join(first), " ".join(second)])).orderBy("start").collect()
+    assert [(r["start"], r["end"], r["source_start"], r["same"]) for r in found] == [(0, 101, 0, 101), (250, 350, 250, 100)]
+
+
 def test_chains_keep_the_order_of_both_texts():
     runs = np.array([[0, 100, 20], [25, 125, 20], [50, 10, 8], [60, 160, 20]])
     best = passages.chains(runs)[0]
