@@ -60,14 +60,14 @@ class PrefixMaximum:
         return found
 
 
-def runs_of_seeds(at: np.ndarray, source_at: np.ndarray, size: int, reach: int) -> np.ndarray:
+def runs_of_seeds(at: np.ndarray, source_at: np.ndarray, sizes: np.ndarray, reach: int) -> np.ndarray:
     """Join matches that keep their distance in both texts: rows of start, source start and length."""
-    order = np.lexsort((at, at - source_at))
-    at, source_at = at[order], source_at[order]
+    order = np.lexsort((at + sizes, at, at - source_at))
+    at, source_at, sizes = at[order], source_at[order], sizes[order]
     new = np.append(True, (np.diff(at - source_at) != 0) | (np.diff(at) > reach))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at)) - 1
-    return np.stack([at[first], source_at[first], at[last] + size - at[first]], 1)
+    return np.stack([at[first], source_at[first], at[last] + sizes[last] - at[first]], 1)
 
 
 def chains(runs: np.ndarray) -> list[np.ndarray]:
@@ -191,31 +191,51 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
 
     Each seed is matched only with its first document, so a passage in n documents makes n - 1 matches,
     not all pairs, and a seed found everywhere is split like any skewed join key.
+
+    Seeds are all runs of so few words that changes, however they are spread, leave one whole: of 50 words
+    with 10 changed, 4 in a row are equal somewhere. As some of those also stand in unrelated earlier texts,
+    ``size`` words in a row are seeds too, one in ``window`` runs.
     """
+    changed = int((1 - min_share) * min_words + 1e-6)
+    short = min(size, max(1, -(-(min_words - changed) // (changed + 1))))
+    alone = short == size or min_words - changed - (changed + 1) * (short - 1) < 2
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null")
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=1 << 20):
-            words, bounds = word_hashes(batch.column("text"))
-            found = [seeds(words[a:b], size, window) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            owner = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
-            hashes, at = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(owner)),
-                                              pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
-
-    found = docs.mapInArrow(extract, "seed long, doc_id long, at int")
-    firsts = found.groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    shared = found.join(firsts.where("source_id < last").select("seed", "source_id"), "seed").checkpoint()
+    def seeds_among(members: Members | None) -> DataFrame:
+        """Seeds with their places, those of ``size`` words below zero."""
+        def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, max_bytes=1 << 20):
+                words, bounds = word_hashes(batch.column("text"))
+                for width, every, sign in ((short, 1, 0), (size, window, 1)):
+                    found = [seeds(words[a:b], width, every) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                    owner = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
+                    hashes, at = (np.concatenate(x) for x in zip(*found))
+                    own = (hashes >> np.uint64(1) | np.uint64(sign << 63)).view(np.int64)
+                    rows = pa.RecordBatch.from_arrays([pa.array(own), batch.column("doc_id").take(pa.array(owner)),
+                                                       pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
+                    yield rows if members is None else rows.filter(pa.array(members.among(own)))
+
+        return docs.mapInArrow(extract, "seed long, doc_id long, at int")
+
+    firsts = seeds_among(None).groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+    firsts = firsts.where("source_id < last").select("seed", "source_id").checkpoint()
+    # Most seeds stand in one document only, and need not move for the join.
+    shared = seeds_among(Members(firsts.select("seed"))).join(firsts, "seed").checkpoint()
     places = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
-    matches = shared.where("doc_id != source_id").join(places, "seed").select("doc_id", "source_id", "at", "source_at")
+    matches = shared.where("doc_id != source_id").join(places, "seed").select(
+        "doc_id", "source_id", "at", "source_at", F.expr(f"if(seed < 0, {size}, {short})").alias("size"))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in sorted_runs(batches, ["doc_id", "source_id"]):
-            ids, sources, at, source_at = (table[c].to_numpy() for c in ("doc_id", "source_id", "at", "source_at"))
+            ids, sources = table["doc_id"].to_numpy(), table["source_id"].to_numpy()
+            at, source_at, sizes = (table[c].to_numpy().astype(np.int64) for c in ("at", "source_at", "size"))
             rows = []
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                for runs in chains(runs_of_seeds(at[a:b].astype(np.int64), source_at[a:b].astype(np.int64), size, size + window)):
-                    rows.append((ids[a], sources[a], runs))
+                # Where every passage has several seeds, a short one alone is a common phrase.
+                if alone or b - a > 1 or sizes[a] == size:
+                    for runs in chains(runs_of_seeds(at[a:b], source_at[a:b], sizes[a:b], size + window)):
+                        if alone or len(runs) > 1 or runs[0, 2] > short:
+                            rows.append((ids[a], sources[a], runs))
             yield pa.RecordBatch.from_arrays([
                 pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
                 *(pa.array([int(f(x[2])) for x in rows], pa.int32()) for f in (

@@ -252,6 +252,15 @@ def test_exact_passages_beside_a_rewritten_one(spark):
     assert [(r["start"], r["end"], r["source_start"], r["same"]) for r in found] == [(0, 101, 0, 101), (250, 350, 250, 100)]
 
 
+@pytest.mark.parametrize("every", [5, 8, 10])
+def test_passages_with_evenly_spread_changes(spark, every):
+    rng = random.Random(every)
+    texts = [[f"w{rng.randrange(5000)}" for _ in range(60)] for _ in range(100)]
+    changed = [[f"new{i}" if i % every == every // 2 else w for i, w in enumerate(t)] for t in texts]
+    found = passages.repeated_passages(table(spark, [" ".join(t) for t in texts + changed])).collect()
+    assert {(r["doc_id"], r["source_id"]) for r in found} == {(i + 100, i) for i in range(100)}
+
+
 def test_chains_keep_the_order_of_both_texts():
     runs = np.array([[0, 100, 20], [25, 125, 20], [50, 10, 8], [60, 160, 20]])
     best = passages.chains(runs)[0]
