@@ -190,7 +190,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
     passed over. Rows that share a ``doc_id`` count as one document. Other columns play no part.
 
     Each seed is matched only with its first document, so a passage in n documents makes n - 1 matches,
-    not all pairs, and a seed found everywhere is split like any skewed join key.
+    not all pairs. A seed found everywhere has one row in each document, few beside those of all words.
 
     Seeds are all runs of so few words that changes, however they are spread, leave one whole: of 50 words
     with 10 changed, 4 in a row are equal somewhere. As some of those also stand in unrelated earlier texts,
@@ -201,29 +201,43 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
     alone = short == size or min_words - changed - (changed + 1) * (short - 1) < 2
     docs = documents.selectExpr("cast(doc_id as long) doc_id", "text").where("doc_id is not null")
 
-    def seeds_among(members: Members | None) -> DataFrame:
-        """Seeds with their places, those of ``size`` words below zero."""
-        def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, max_bytes=1 << 20):
-                words, bounds = word_hashes(batch.column("text"))
-                for width, every, sign in ((short, 1, 0), (size, window, 1)):
-                    found = [seeds(words[a:b], width, every) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-                    owner = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
-                    hashes, at = (np.concatenate(x) for x in zip(*found))
-                    own = (hashes >> np.uint64(1) | np.uint64(sign << 63)).view(np.int64)
-                    rows = pa.RecordBatch.from_arrays([pa.array(own), batch.column("doc_id").take(pa.array(owner)),
-                                                       pa.array(at.astype(np.int32))], ["seed", "doc_id", "at"])
-                    yield rows if members is None else rows.filter(pa.array(members.among(own)))
-
-        return docs.mapInArrow(extract, "seed long, doc_id long, at int")
-
-    firsts = seeds_among(None).groupBy("seed").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-    firsts = firsts.where("source_id < last").select("seed", "source_id").checkpoint()
-    # Most seeds stand in one document only, and need not move for the join.
-    shared = seeds_among(Members(firsts.select("seed"))).join(firsts, "seed").checkpoint()
-    places = shared.where("doc_id = source_id").groupBy("seed").agg(F.min("at").alias("source_at"))
-    matches = shared.where("doc_id != source_id").join(places, "seed").select(
-        "doc_id", "source_id", "at", "source_at", F.expr(f"if(seed < 0, {size}, {short})").alias("size"))
+    buckets = min(1 << 16, max(1024, 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, bounds = word_hashes(batch.column("text"))
+            for width, every in {short: 1, size: window if short < size else 1}.items():
+                found = [seeds(words[a:b], width, every) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+                hashes, at = (np.concatenate(x) for x in zip(*found))
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x, _ in found])
+                bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
+                order = np.argsort(bucket, kind="stable")
+                counts = np.bincount(bucket, minlength=buckets)
+                held = np.flatnonzero(counts)
+                ends = np.append(0, np.cumsum(counts[held]))
+                packed = [pa.Array.from_buffers(pa.large_binary(), len(held), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x[order])])
+                          for x in (hashes.astype(np.uint32), ids, at.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), width, np.int32)), pa.array(held.astype(np.int32)),
+                                                  *(x.cast(pa.binary()) for x in packed)], ["size", "bucket", "seeds", "ids", "at"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in sorted_runs(batches, ["size", "bucket"]):
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                found, ids, at = (np.frombuffer(b"".join(table[c][a:b].to_pylist()), kind)
+                                  for c, kind in (("seeds", np.uint32), ("ids", np.int64), ("at", np.int32)))
+                order = np.lexsort((at, ids, found))
+                found, ids, at = found[order], ids[order], at[order]
+                first = np.maximum.accumulate(np.where(np.append(True, found[1:] != found[:-1]), np.arange(len(found)), 0))
+                later = np.flatnonzero(ids != ids[first])
+                first = first[later]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                    ids[later], ids[first], at[later], at[first], np.full(len(later), table["size"][a].as_py(), np.int32))],
+                    ["doc_id", "source_id", "at", "source_at", "size"])
+
+    # Seeds move packed, many to a row: as rows of their own they would take several times the room.
+    packed = docs.mapInArrow(extract, "size int, bucket int, seeds binary, ids binary, at binary")
+    matches = packed.repartition("size", "bucket").sortWithinPartitions("size", "bucket").mapInArrow(
+        match, "doc_id long, source_id long, at int, source_at int, size int")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in sorted_runs(batches, ["doc_id", "source_id"]):
