@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import bpe, grammar, packing, passages, secrets, set_join, top_matches, toxicity, url_rules, winnowing
+from reelscope.llm import (
+    bpe, grammar, lines, packing, passages, ranked_search, secrets, set_join, source_audit, top_matches, toxicity, url_rules, winnowing)
 from reelscope.session import fresh_path, read_table
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
@@ -92,3 +93,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents repeat from earlier ones."""
     return passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's line counts, and a digest of the text that is left without lines of earlier documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    kept = lines.without_repeated_lines(documents, lines.keep_bitmaps(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their use of words, and each one's telling words."""
+    return source_audit.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def search_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_search.ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
