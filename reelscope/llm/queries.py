@@ -32,18 +32,8 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint every document, and compare it with an edited version and with the next document.
-
-    In the edited version the next document's beginning takes the place of the last half.
-    """
-    docs = winnowing.with_next_text(read_table(spark, tables_dir, "documents"))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.expr("substring(text, 1, length(text) - int(floor(length(text) / 2)))"), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-                       winnowing.fingerprint(F.col("text")).alias("fingerprint"), winnowing.fingerprint(edited).alias("edited_fingerprint"),
-                       winnowing.fingerprint(F.col("next_text")).alias("next"))
-    return docs.withColumns({"near_edited": winnowing.likeness(F.col("fingerprint"), F.col("edited_fingerprint")),
-                             "near_next": winnowing.likeness(F.col("fingerprint"), F.col("next"))}).drop("next")
+    """Fingerprint every document, and compare it with an edited version and with the next document."""
+    return winnowing.fingerprint_edits(read_table(spark, tables_dir, "documents"))
 
 
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import random
 import re
 import zlib
@@ -52,9 +53,9 @@ def as_ids(data: bytes) -> list[int]:
 
 def test_encoders_agree_with_the_library(texts, expected_ids):
     column = pa.array(texts, pa.string())
-    for encoder in (Encoder(tokenizer_file()), bpe.PairIndexEncoder(tokenizer_file())):
-        ids, at = encoder.encode(column)
-        assert {i: ids[at[i]: at[i + 1]].tolist() for i in range(len(texts))} == expected_ids
+    ids, at = Encoder(tokenizer_file()).encode(column)
+    assert {i: ids[at[i]: at[i + 1]].tolist() for i in range(len(texts))} == expected_ids
+    assert {i: x.tolist() for i, x in enumerate(bpe.PairIndexEncoder(tokenizer_file()).encode(column))} == expected_ids
 
 
 def test_byte_pairs_round_trip(spark, texts, expected_ids):
@@ -108,7 +109,8 @@ def test_tightest_window():
 
 def test_winnowing_selects_rightmost_minimum():
     rng = random.Random(2)
-    winnower = winnowing.Winnower(5, 8)
+    # Blocks of 16 windows, so that longer texts are put together from several.
+    winnower = winnowing.Winnower(5, 8, 16)
     for text in ("", "a", "abcde", "aaaaaaaaaaaaaaaaaaaaaaaa", prose(rng, 60)):
         got = winnower.select(text).tolist()
         grams = [winnower.select(text[i: i + 5])[0][0] for i in range(max(1, len(text) - 4))] if text else []
@@ -129,6 +131,33 @@ def test_next_text_follows_the_ids(spark):
     assert [tuple(r) for r in winnowing.with_next_text(rows.where("doc_id is null").select(F.lit(4).alias("doc_id"), "text")).collect()] == [(4, "x", "x")]
 
 
+def test_edits_are_fingerprinted_and_compared(spark, texts):
+    rng = random.Random(9)
+    everything = [t or "" for t in texts] + [prose(rng, 30), "é" * 90_000 + prose(rng, 9_000)]
+    winnower = winnowing.Winnower()
+
+    def hashes(text):
+        return {h for h, _ in winnower.select(text).tolist()}
+
+    def alike(a, b):
+        return len(a & b) / len(a | b) if a | b else 1.0
+
+    found = {r["doc_id"]: r for r in winnowing.fingerprint_edits(table(spark, everything).repartition(3)).collect()}
+    assert len(found) == len(everything)
+    for i, text in enumerate(everything):
+        following, half = everything[(i + 1) % len(everything)], len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        row = found[i]
+        assert (row["n_chars"], row["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert winnowing.entries_of(row["fingerprint"]).tolist() == winnower.select(text).tolist()
+        assert winnowing.entries_of(row["edited_fingerprint"]).tolist() == winnower.select(edited).tolist()
+        assert row["near_edited"] == pytest.approx(alike(hashes(text), hashes(edited)))
+        assert row["near_next"] == pytest.approx(alike(hashes(text), hashes(following)))
+        if len(text) >= 120:
+            assert row["near_edited"] > 0
+    assert winnowing.fingerprint_edits(table(spark, [])).count() == 0
+
+
 def test_secrets_below_encodings(spark):
     # All credentials here are made up for the test.
     secret = 'password = "hunter2hunter2"'
