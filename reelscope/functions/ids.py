@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# An optional sign followed by ASCII digits, nothing else, not even a line break at the end.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # Prefix a storage console adds to copied files; one occurrence is removed.
 COPY_PREFIX = "Copy of "

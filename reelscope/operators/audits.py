@@ -37,7 +37,7 @@ def batch_inventory(manifest: DataFrame, responses: DataFrame, prefix: str = "cl
 def error_kind(error: str = "error"):
     """The error class: text before the first ':' trimmed, the whole text without one, or 'ok'."""
     e = F.col(error)
-    return F.when(e.isNull(), F.lit("ok")).otherwise(F.trim(F.substring_index(e, ":", 1)))
+    return F.when(e.isNull(), F.lit("ok")).otherwise(F.regexp_replace(F.substring_index(e, ":", 1), r"^\s+|\s+$", ""))
 
 
 def scoring_error_summary(records: DataFrame, prefix: str = "clips/") -> DataFrame:

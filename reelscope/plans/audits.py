@@ -76,10 +76,11 @@ def duplicate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_results(accepted_results(t.classified(), keep=("path", "scored_at")))
 
 
-def metadata_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+def metadata_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None, passed: str | None = None) -> DataFrame:
     """Check every metadata row; failing rows and their rules go to a quarantine table, which is
-    returned. Clean rows pass on unchanged (see :func:`reelscope.operators.audits.metadata_validation`)."""
-    _, bad = A.metadata_validation(Tables(spark, tables_dir).video_metadata)
+    returned. Clean rows are written to ``passed`` unchanged (see :func:`reelscope.operators.audits.metadata_validation`)."""
+    good, bad = A.metadata_validation(Tables(spark, tables_dir).video_metadata)
+    write_table(good, passed or fresh_path(spark, "metadata_clean"), "overwrite")
     target = quarantine or fresh_path(spark, "metadata_quarantine")
     write_table(bad, target, "overwrite")
     return spark.read.parquet(target)

@@ -497,6 +497,48 @@ SELECT timezone('UTC', date_trunc('hour', timezone('UTC', scored_at))) AS hour,
   CAST(count(*) FILTER (WHERE status = 'accepted') AS BIGINT) AS accepted
 FROM records GROUP BY 1"""
 
+METADATA_AT_SCORING = f"""WITH {RECORDS_CTE}
+SELECT response_id, a.video_id, scored_at, m.* EXCLUDE (id, video_id)
+FROM accepted a LEFT JOIN LATERAL (
+  SELECT id, CAST(id AS BIGINT) AS video_id, scraped_at, user_id, lang, duration, user_followers, video_plays, video_likes,
+         video_shares, video_comments, video_bookmarks
+  FROM video_metadata v WHERE CAST(v.id AS BIGINT) = a.video_id AND v.scraped_at <= a.scored_at
+  ORDER BY v.scraped_at DESC, v.id DESC LIMIT 1) m ON true"""
+
+CREATOR_HISTORY = """WITH one AS (
+  SELECT DISTINCT ON (user_id, scraped_at) user_id, scraped_at, user, user_nickname, user_signature, user_followers, user_videos,
+         {'a': user, 'b': user_nickname, 'c': user_signature, 'd': user_followers, 'e': user_videos} AS profile
+  FROM (SELECT * REPLACE ("user" AS user) FROM video_metadata) ORDER BY user_id, scraped_at, id DESC),
+marked AS (SELECT *, row_number() OVER w = 1 OR profile IS DISTINCT FROM lag(profile) OVER w AS begins FROM one
+           WINDOW w AS (PARTITION BY user_id ORDER BY scraped_at)),
+numbered AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_id ORDER BY scraped_at) AS period FROM marked),
+periods AS (SELECT user_id, period, min(scraped_at) AS valid_from, any_value(profile) AS p, count(*) AS scrapes
+            FROM numbered GROUP BY ALL)
+SELECT user_id, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY period) AS valid_to, p.a AS user,
+       p.b AS user_nickname, p.c AS user_signature, p.d AS user_followers, p.e AS user_videos, scrapes FROM periods"""
+
+MODEL_ERROR_GROUPS = f"""WITH {SNAPSHOT_CTE},{MATCHES_CTE},
+errors AS (SELECT video_id, avg(abs(predicted - label)) AS e FROM matches GROUP BY 1),
+v AS (
+  SELECT lang, e, list_max(list_filter([0, 10, 20, 30, 60], lambda x: x <= duration)) AS length_from,
+         list_max(list_filter([0, 1000, 10000, 100000], lambda x: x <= user_followers)) AS followers_from
+  FROM snapshot JOIN errors USING (video_id)),
+rows AS (SELECT * FROM v WHERE length_from IS NOT NULL AND followers_from IS NOT NULL),
+groups AS (
+  SELECT grouping(lang) AS a, grouping(length_from) AS b, grouping(followers_from) AS c, lang, length_from, followers_from, count(*) AS videos
+  FROM rows GROUP BY CUBE (lang, length_from, followers_from)),
+tested AS (
+  SELECT g.*, avg(e) FILTER (inside) AS error, avg(e) FILTER (NOT inside) AS rest_error, count(*) FILTER (NOT inside) AS others,
+         var_samp(e) FILTER (inside) / count(*) FILTER (inside) + var_samp(e) FILTER (NOT inside) / count(*) FILTER (NOT inside) AS root
+  FROM groups g, LATERAL (SELECT e, (a = 1 OR r.lang IS NOT DISTINCT FROM g.lang) AND (b = 1 OR r.length_from = g.length_from)
+                                    AND (c = 1 OR r.followers_from = g.followers_from) AS inside FROM rows r)
+  WHERE a + b + c < 3 AND videos >= 20 GROUP BY ALL)
+SELECT concat_ws('+', CASE WHEN a = 0 THEN 'lang' END, CASE WHEN b = 0 THEN 'length_from' END, CASE WHEN c = 0 THEN 'followers_from' END)
+         AS attributes, lang, length_from, followers_from, videos, error, rest_error,
+       CASE WHEN others >= 2 AND root > 1e-12 THEN (error - rest_error) / sqrt(root) END AS z,
+       coalesce(others >= 2 AND root > 1e-12 AND (error - rest_error) / sqrt(root) >= 4, false) AS unusual
+FROM tested"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "list_batches": LIST_BATCHES,
@@ -561,4 +603,7 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_daily_uploads": STREAM_DAILY_UPLOADS,
     "rejects_by_reason": REJECTS_BY_REASON,
     "scoring_throughput": SCORING_THROUGHPUT,
+    "metadata_at_scoring": METADATA_AT_SCORING,
+    "creator_history": CREATOR_HISTORY,
+    "model_error_groups": MODEL_ERROR_GROUPS,
 }

@@ -7,6 +7,7 @@ importable on executors like any other function Spark ships. Quota refusals are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from reelscope.session import as_instant, fresh_path
 from reelscope.sinks.tables import read_if_exists
 from reelscope.sources.media import latest_batch_media
 
+ANSWER_SCHEMA = ("response_id bigint, path string, scored_at timestamp, attempts bigint, error string, raw_response string, "
+                 "run bigint")
+
 
 def storage_uri_prefix(metadata: DataFrame) -> str:
     """The bucket URI the metadata's ``gcs_path`` values point into (the most common one)."""
@@ -54,49 +58,81 @@ def build_requests(
     )
 
 
+def score_in_portions(
+    requests: DataFrame, scorer_factory, saved: str, run: int = 1, again: bool = False, portion: int = 10_000,
+    after_portion: Callable[[int], None] | None = None, **options,
+) -> None:
+    """Score requests in portions of about ``portion`` videos, each appended to the answers at ``saved`` once done.
+
+    A run that is stopped keeps every portion it has finished, and a restart asks the model only for videos
+    without a saved answer. With ``again``, only answers of the same ``run`` count as saved. ``after_portion`` is
+    told the number of records that this call has saved so far; an exception from it stops the run there.
+    ``options`` go to the scorer loop (``partitions``, ``calls_per_second``, ...).
+    """
+    spark = requests.sparkSession
+    answers = read_if_exists(spark, saved)
+    if answers is not None:
+        answered = answers.where(F.col("raw_response").isNotNull() & ((F.col("run") == run) | F.lit(not again)))
+        requests = requests.join(answered.select("path"), "path", "left_anti")
+    requests = requests.checkpoint()
+    portions = -(-requests.count() // portion)
+    done = 0
+    for number in range(portions):
+        own = requests.where(F.pmod(F.xxhash64("path"), F.lit(portions)) == number)
+        scored = SC.responses_from_scores(SC.score_media(own, scorer_factory, **options))
+        scored.withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(saved)
+        if after_portion:
+            done += own.count()
+            after_portion(done)
+
+
 def score_media(
     spark: SparkSession, tables_dir: str, scorer_factory, prefix: str = "clips/", config_id: int = 3,
-    target: str | None = None, partitions: int | None = None, calls_per_second: float | None = None,
+    target: str | None = None, portion: int = 10_000, partitions: int | None = None, calls_per_second: float | None = None,
 ) -> DataFrame:
-    """Score every newest-batch video once and save the raw answers to ``target`` (appended).
+    """Score every newest-batch video once and save the raw answers to ``target``, portion by portion.
 
-    Returns the saved records read back, so the model is called once however often the result is used.
+    Videos with an answer under ``target`` are not scored again. Returns the saved records read back, so the
+    model is called once however often the result is used.
     """
-    requests = build_requests(spark, tables_dir, prefix, config_id)
-    scored = SC.score_media(requests, scorer_factory, partitions=partitions, calls_per_second=calls_per_second)
     target = target or fresh_path(spark, "responses")
-    SC.responses_from_scores(scored).write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    score_in_portions(build_requests(spark, tables_dir, prefix, config_id), scorer_factory, target, portion=portion,
+                      partitions=partitions, calls_per_second=calls_per_second)
+    return saved_answers(spark, target).drop("run")
+
+
+def saved_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The saved answers at ``path``, none if nothing was saved yet."""
+    found = read_if_exists(spark, path)
+    return found if found is not None else spark.createDataFrame([], ANSWER_SCHEMA)
 
 
 def scoring_run(
     spark: SparkSession, tables_dir: str, scorer_factory, prefix: str = "clips/", config_id: int = 3,
-    run_ts: datetime | str | None = None, target: str | None = None, skip_scored: bool = False,
-    partitions: int | None = None, calls_per_second: float | None = None,
+    run_ts: datetime | str | None = None, target: str | None = None, skip_scored: bool = False, portion: int = 10_000,
+    partitions: int | None = None, calls_per_second: float | None = None, after_portion: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """The scoring run: newest batch, model calls, results history, star schema. Returns the fact.
 
-    Fails when there is no batch or no video. With ``skip_scored`` videos that already have a saved
-    answer under ``target`` are not scored again. Answers are saved under ``<target>/responses``
-    before they are parsed.
+    Fails when there is no batch or no video. Raw answers are saved under ``<target>/responses`` in portions,
+    before they are parsed. A run that was stopped before its end is taken up again by the next call with the
+    same ``target``: it keeps the saved answers and scores only the rest. With ``skip_scored`` videos that
+    earlier, finished runs have answered are not scored again either.
     """
     t = Tables(spark, tables_dir)
     ts = as_instant(run_ts)
     target = target or fresh_path(spark, "scoring_run")
-    videos = newest_videos(t.media_manifest, prefix)
-    if skip_scored:
-        saved = read_if_exists(spark, f"{target}/responses")
-        if saved is not None:
-            videos = videos.join(saved.where(F.col("raw_response").isNotNull()).select("path"), "path", "left_anti")
+    finished = read_if_exists(spark, f"{target}/finished_runs")
+    run = 1 + ((finished.agg(F.max("run")).first()[0] or 0) if finished is not None else 0)
     requests = SC.build_requests(
-        videos, t.rubric_fields, settings_of(t.scoring_configs, config_id), storage_uri_prefix(t.video_metadata)
+        newest_videos(t.media_manifest, prefix), t.rubric_fields, settings_of(t.scoring_configs, config_id), storage_uri_prefix(t.video_metadata)
     )
-    scored = SC.score_media(requests, scorer_factory, partitions=partitions, calls_per_second=calls_per_second)
-    run_dir = fresh_path(spark, "run_responses")
-    SC.responses_from_scores(scored).write.parquet(run_dir)
-    answers = spark.read.parquet(run_dir)
-    answers.write.mode("append").parquet(f"{target}/responses")
-    return publish_run(spark, classify_records(answers), t.video_metadata, target, ts)
+    score_in_portions(requests, scorer_factory, f"{target}/responses", run, not skip_scored, portion, after_portion,
+                      partitions=partitions, calls_per_second=calls_per_second)
+    answers = saved_answers(spark, f"{target}/responses").where(F.col("run") == run).drop("run")
+    fact = publish_run(spark, classify_records(answers), t.video_metadata, target, ts)
+    spark.range(run, run + 1).toDF("run").write.mode("append").parquet(f"{target}/finished_runs")
+    return fact
 
 
 def rated_media(manifest: DataFrame, human_labels: DataFrame) -> DataFrame:
@@ -132,12 +168,15 @@ def sweep_settings(
             F.lit(c["seed"]).cast("bigint").alias("seed"),
             F.lit(c["max_output_tokens"]).cast("bigint").alias("max_output_tokens"),
             F.lit(c["context_text"]).cast("string").alias("context_text"),
+            F.lit(c["model_name"]).cast("string").alias("model_name"),
+            F.trim(F.lit(c["prompt_version"])).cast("string").alias("prompt_version"),
         )
         for c in sorted(configs, key=lambda r: r["config_id"])
     ])).alias("_s")
     base = SC.build_requests(media, t.rubric_fields, {}, uri).drop(*SC.SETTING_COLUMNS)
     requests = base.select("*", settings).select(
-        *base.columns, "_s.temperature", "_s.top_p", "_s.seed", "_s.max_output_tokens", "_s.config_id", "_s.context_text"
+        *base.columns, "_s.temperature", "_s.top_p", "_s.seed", "_s.max_output_tokens", "_s.config_id", "_s.context_text",
+        "_s.model_name", "_s.prompt_version",
     )
     scored = SC.score_media(requests, scorer_factory, partitions=partitions)
     run_dir = fresh_path(spark, "sweep_responses")

@@ -185,7 +185,8 @@ def start_daily_uploads(scrapes: DataFrame, target: str, trigger: dict | None =
     Each micro-batch (1) reduces its rows to the latest scrape per id, (2) looks up the stored rows of
     those ids, (3) merges them into the snapshot, and (4) adds the difference between the new and the
     old contributions to the daily totals. Only the ids of the batch and the small totals table are
-    touched, and re-applying a batch adds a zero difference.
+    touched. The totals are written before the snapshot and name the batch they hold last, so a batch that
+    is repeated after a stop between the two is not added again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -205,12 +206,18 @@ def start_daily_uploads(scrapes: DataFrame, target: str, trigger: dict | None =
             (F.col("sign") * F.when(F.col("video_plays").isNotNull(), 1).otherwise(0)).cast("bigint").alias("_with_plays"),
         )
         current = totals.read()
+        if current is not None:
+            if not current.where(F.col("_batch") == batch_id).isEmpty():
+                snap.merge(latest)
+                latest.unpersist()
+                return
+            current = current.drop("_batch")
         rows = delta if current is None else current.unionByName(delta)
         summed = rows.groupBy(*DAILY_KEYS).agg(
             F.sum("videos").alias("videos"), F.sum("total_plays").alias("total_plays"), F.sum("_with_plays").alias("_with_plays")
         ).where(F.col("videos") != 0)
         totals.replace(summed.select(*DAILY_KEYS, F.col("videos").cast("bigint"), F.col("total_plays").cast("bigint"),
-                                     F.col("_with_plays").cast("bigint")))
+                                     F.col("_with_plays").cast("bigint"), F.lit(batch_id).cast("bigint").alias("_batch")))
         snap.merge(latest)
         latest.unpersist()
 

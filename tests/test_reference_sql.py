@@ -6,13 +6,16 @@ from datetime import datetime, timezone
 
 import pytest
 
-from reelscope.plans import audits, engagement, ingest, labels, pipeline, sinks, star, streams
+from reelscope.plans import audits, engagement, ingest, insights, labels, pipeline, sinks, star, streams
 from reelscope.plans.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same
 
 T = datetime(2024, 10, 2, 21, 30, tzinfo=timezone.utc)
 
 JOBS = {
+    "metadata_at_scoring": insights.metadata_at_scoring,
+    "creator_history": insights.creator_history,
+    "model_error_groups": insights.model_error_groups,
     "list_batches": ingest.list_batches,
     "scan_media": ingest.scan_media,
     "latest_batch_media": ingest.latest_batch_media,
