@@ -21,28 +21,25 @@ class PairIndexEncoder:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
-        self.pre_tokenizer = Tokenizer.from_file(path).pre_tokenizer
+            described = json.load(file)
+        model = described["model"]
         vocabulary = model["vocab"]
-        self.added = {t.content: i for i, t in Tokenizer.from_file(path).get_added_tokens_decoder().items()}
+        self.added = {t["content"]: t["id"] for t in described["added_tokens"]}
+        # The library only cuts texts into words, so it needs no vocabulary.
+        bare = {**described, "added_tokens": [], "post_processor": None, "model": {**model, "vocab": {}, "merges": []}}
+        self.pre_tokenizer = Tokenizer.from_str(json.dumps(bare)).pre_tokenizer
         self.added_pattern = re.compile("|".join(map(re.escape, self.added)) or "(?!)")
         self.byte_of = {c: b for b, c in enumerate(byte_characters())}
-        self.first_ids = np.array([vocabulary[c] for c in byte_characters()], np.int64)
+        self.first_ids = np.array([vocabulary[c] for c in byte_characters()], np.int32)
         pairs = [x.split(" ") if isinstance(x, str) else x for x in model["merges"]]
         keys = np.array([vocabulary[a] << 32 | vocabulary[b] for a, b in pairs], np.int64)
         made = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.made = keys[order], order, made
-        names = {**{i: t.encode() for t, i in self.added.items()},
-                 **{i: bytes(self.byte_of[c] for c in t) for t, i in vocabulary.items() if t not in self.added}}
-        table = [names.get(i, b"") for i in range(max(names) + 1)]
-        self.byte_counts = np.array([len(t) for t in table], np.int64)
-        self.byte_starts = np.cumsum(self.byte_counts) - self.byte_counts
-        self.bytes = np.frombuffer(b"".join(table), np.uint8)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of ids, -1 where the file has no merge."""
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.ranks[at], -1)
 
@@ -53,10 +50,10 @@ class PairIndexEncoder:
         taken in ascending order; a merge updates only the lists of the pairs beside it.
         """
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        ids = np.append(self.first_ids[np.frombuffer(b"".join(words), np.uint8)], -1)
+        ids = np.append(self.first_ids[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))
         n = len(ids) - 1
-        after = np.arange(1, n + 2)
-        before = np.arange(-1, n)
+        after = np.arange(1, n + 2, dtype=np.int32)
+        before = np.arange(-1, n, dtype=np.int32)
         last = np.cumsum(sizes)[sizes > 0] - 1
         after[last] = n
         before[(last + 1)[:-1]] = n
@@ -77,8 +74,9 @@ class PairIndexEncoder:
                     heapq.heappush(active, rank)
                 index[rank].append(own)
 
-        whole = np.arange(n)
-        note(whole[after[:n] < n])
+        for start in range(0, n, 1 << 18):
+            places = np.arange(start, min(start + (1 << 18), n), dtype=np.int32)
+            note(places[after[places] < n])
         left_of, right_of = np.empty(len(self.made), np.int64), np.empty(len(self.made), np.int64)
         left_of[self.ranks], right_of[self.ranks] = self.keys >> 32, self.keys & 0xFFFFFFFF
         while active:
@@ -117,8 +115,8 @@ class PairIndexEncoder:
                 at = match.end()
         return parts
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of all texts (null: empty), joined, and the offset of each text's ids."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text (null: none). Each distinct word of all texts is merged only once."""
         pieces, bounds = chunks(texts)
         coded = pieces.dictionary_encode()
         known: dict[bytes | int, int] = {}
@@ -133,18 +131,33 @@ class PairIndexEncoder:
             where, values = np.array(added).T
             ids = np.insert(ids, np.cumsum(counts)[where], values)
             counts[where] = 1
-        word = np.array(words, np.int64)
-        # From pieces of text to their words, and from words to their ids.
-        size = np.array(sizes, np.int64)
+        # From pieces of text to their words, and from words to their ids, one text at a time.
+        word, size = np.array(words, np.int64), np.array(sizes, np.int64)
+        word_at, id_at = np.cumsum(size) - size, np.cumsum(counts) - counts
         codes = coded.indices.to_numpy()
-        of_text = word[spread((np.cumsum(size) - size)[codes], size[codes])]
-        total = np.concatenate([[0], np.cumsum(counts[of_text])])
-        word_at = np.concatenate([[0], np.cumsum(size[codes])])
-        return ids[spread((np.cumsum(counts) - counts)[of_text], counts[of_text])], total[word_at[bounds]]
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            own = codes[a:b]
+            own = word[spread(word_at[own], size[own])]
+            yield ids[spread(id_at[own], counts[own])]
+
+
+class Decoder:
+    """Turns ids of a byte-level BPE tokenizer file back into text, by the bytes that each id stands for."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        added = {t["id"]: t["content"].encode() for t in described["added_tokens"]}
+        names = {**{i: bytes(map(byte_of.get, t)) for t, i in described["model"]["vocab"].items() if i not in added}, **added}
+        table = [names.get(i, b"") for i in range(max(names) + 1)]
+        self.counts = np.array([len(t) for t in table], np.int64)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.bytes = np.frombuffer(b"".join(table), np.uint8)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""
-        return self.bytes[spread(self.byte_starts[ids], self.byte_counts[ids])].tobytes().decode("utf-8", "replace")
+        return self.bytes[spread(self.starts[ids], self.counts[ids])].tobytes().decode("utf-8", "replace")
 
 
 def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -157,9 +170,8 @@ def encode_documents(documents: DataFrame, tokenizer: str | None = None) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PairIndexEncoder(path)
-        for batch in text_slices(batches, max_bytes=16 << 20):
-            ids, at = encoder.encode(batch.column("text"))
-            own = [ids[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+        for batch in text_slices(batches):
+            own = [ids.tobytes() for ids in encoder.encode(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "ids"])
 
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
@@ -170,9 +182,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     path = tokenizer_file(tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PairIndexEncoder(path)
-        for batch in text_slices(batches, "ids"):
-            texts = [encoder.decode(np.frombuffer(x or b"", np.uint32)) for x in batch.column("ids").to_pylist()]
+        decoder = Decoder(path)
+        for batch in text_slices(batches, "ids", 1 << 20):
+            texts = [decoder.decode(np.frombuffer(x or b"", np.uint32)) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
