@@ -84,6 +84,19 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes that compress well: first all their lowest bytes, then the next, and so on.
+
+    Of small numbers, all but the first bytes are alike.
+    """
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``packed`` wrote; ``kind`` is their type."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def sorted_runs(batches: Iterator[pa.RecordBatch],
                 keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole runs of equal keys, from batches sorted by them, with the runs' offsets.

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.batches import shingle_hashes, sorted_runs, text_slices, word_hashes
+from reelscope.llm.batches import packed, shingle_hashes, sorted_runs, text_slices, unpacked, word_hashes
 from reelscope.llm.membership import Members
+from reelscope.llm.shuffles import release_shuffles
 
 _MARGIN = 64
 _GAP_COST = 0.25
@@ -108,6 +109,31 @@ def chains(runs: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def telling(found: list[np.ndarray], min_words: int, min_share: float) -> list[int]:
+    """Which chains of a document to align, from those that cover most words to those that cover least.
+
+    Of many near copies, each shares some changed words with a different earlier one; and a phrase repeated over
+    and over matches at every step. Such a chain adds nothing where longer ones have matched ``min_share`` of its
+    words already or, if it is shorter than a passage, half of the words around it.
+    """
+    if len(found) < 2:
+        return list(range(len(found)))
+    matched = np.zeros(max(runs[-1, 0] + runs[-1, 2] for runs in found), bool)
+    kept = []
+    for i in sorted(range(len(found)), key=lambda i: -found[i][:, 2].sum()):
+        runs = found[i]
+        begin, end = int(runs[0, 0]), int(runs[-1, 0] + runs[-1, 2])
+        short = end - begin < min_words
+        around = matched[max(0, begin - min_words): end + min_words] if short else matched[begin:end]
+        if len(around) >= min_words and around.mean() >= (0.5 if short else min_share):
+            continue
+        kept.append(i)
+        if runs[:, 2].sum() >= min_share * min_words:
+            for start, _, length in runs.tolist():
+                matched[start: start + length] = True
+    return kept
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     """The length of the longest common subsequence."""
     row = np.zeros(len(b) + 1, np.int64)
@@ -214,17 +240,18 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
                 order = np.argsort(bucket, kind="stable")
                 counts = np.bincount(bucket, minlength=buckets)
                 held = np.flatnonzero(counts)
-                ends = np.append(0, np.cumsum(counts[held]))
-                packed = [pa.Array.from_buffers(pa.large_binary(), len(held), [None, pa.py_buffer(ends * x.itemsize), pa.py_buffer(x[order])])
-                          for x in (hashes.astype(np.uint32), ids, at.astype(np.int32))]
+                hashes, ids, at = hashes.astype(np.uint32)[order], ids[order], at.astype(np.int32)[order]
+                cuts = np.append(0, np.cumsum(counts[held])).tolist()
+                rows = [(hashes[a:b].tobytes(), packed(np.diff(ids[a:b], prepend=0)), packed(at[a:b])) for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), width, np.int32)), pa.array(held.astype(np.int32)),
-                                                  *(x.cast(pa.binary()) for x in packed)], ["size", "bucket", "seeds", "ids", "at"])
+                                                  *(pa.array([x[i] for x in rows], pa.binary()) for i in range(3))], ["size", "bucket", "seeds", "ids", "at"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in sorted_runs(batches, ["size", "bucket"]):
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                found, ids, at = (np.frombuffer(b"".join(table[c][a:b].to_pylist()), kind)
-                                  for c, kind in (("seeds", np.uint32), ("ids", np.int64), ("at", np.int32)))
+                found = np.frombuffer(b"".join(table["seeds"][a:b].to_pylist()), np.uint32)
+                ids = np.concatenate([np.cumsum(unpacked(x, np.int64)) for x in table["ids"][a:b].to_pylist()])
+                at = np.concatenate([unpacked(x, np.int32) for x in table["at"][a:b].to_pylist()])
                 order = np.lexsort((at, ids, found))
                 found, ids, at = found[order], ids[order], at[order]
                 first = np.maximum.accumulate(np.where(np.append(True, found[1:] != found[:-1]), np.arange(len(found)), 0))
@@ -235,21 +262,25 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
                     ["doc_id", "source_id", "at", "source_at", "size"])
 
     # Seeds move packed, many to a row: as rows of their own they would take several times the room.
-    packed = docs.mapInArrow(extract, "size int, bucket int, seeds binary, ids binary, at binary")
-    matches = packed.repartition("size", "bucket").sortWithinPartitions("size", "bucket").mapInArrow(
+    dealt = docs.mapInArrow(extract, "size int, bucket int, seeds binary, ids binary, at binary")
+    matches = dealt.repartition("size", "bucket").sortWithinPartitions("size", "bucket").mapInArrow(
         match, "doc_id long, source_id long, at int, source_at int, size int")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, cuts in sorted_runs(batches, ["doc_id", "source_id"]):
+        for table, cuts in sorted_runs(batches, ["doc_id"]):
             ids, sources = table["doc_id"].to_numpy(), table["source_id"].to_numpy()
             at, source_at, sizes = (table[c].to_numpy().astype(np.int64) for c in ("at", "source_at", "size"))
             rows = []
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                # Where every passage has several seeds, a short one alone is a common phrase.
-                if alone or b - a > 1 or sizes[a] == size:
-                    for runs in chains(runs_of_seeds(at[a:b], source_at[a:b], sizes[a:b], size + window)):
-                        if alone or len(runs) > 1 or runs[0, 2] > short:
-                            rows.append((ids[a], sources[a], runs))
+            for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                own = [begin, *(begin + 1 + np.flatnonzero(np.diff(sources[begin:end]))).tolist(), end]
+                found = []
+                for a, b in zip(own, own[1:]):
+                    # Where every passage has several seeds, a short one alone is a common phrase.
+                    if alone or b - a > 1 or sizes[a] == size:
+                        for runs in chains(runs_of_seeds(at[a:b], source_at[a:b], sizes[a:b], size + window)):
+                            if alone or len(runs) > 1 or runs[0, 2] > short:
+                                found.append((ids[a], sources[a], runs))
+                rows += [found[i] for i in telling([x[2] for x in found], min_words, min_share)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
                 *(pa.array([int(f(x[2])) for x in rows], pa.int32()) for f in (
@@ -257,10 +288,11 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
                 pa.array([x[2].astype(np.int32).tobytes() for x in rows], pa.binary())],
                 ["doc_id", "source_id", "start", "end", "source_start", "source_end", "runs"])
 
-    keys = ["doc_id", "source_id"]
-    chained = matches.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+    # A document has no more matches than seeds, so one task can hold those of any document.
+    chained = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id").mapInArrow(
         chain, "doc_id long, source_id long, start int, end int, source_start int, source_end int, runs binary").checkpoint()
     members = Members(chained.select("doc_id").union(chained.select("source_id")).distinct())
+    release_shuffles(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1 << 20):
