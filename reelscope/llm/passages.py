@@ -109,17 +109,18 @@ def chains(runs: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def telling(found: list[np.ndarray], min_words: int, min_share: float) -> list[int]:
+def telling(found: list[np.ndarray], sources: list[int], min_words: int, min_share: float) -> list[int]:
     """Which chains of a document to align, from those that cover most words to those that cover least.
 
     Of many near copies, each shares some changed words with a different earlier one; and a phrase repeated over
     and over matches at every step. Such a chain adds nothing where longer ones have matched ``min_share`` of its
-    words already or, if it is shorter than a passage, half of the words around it.
+    words already or, if it is shorter than a passage, half of the words around it. Of short chains to one place
+    of a source, one in a quarter of a passage is enough, as aligning it extends it.
     """
     if len(found) < 2:
         return list(range(len(found)))
     matched = np.zeros(max(runs[-1, 0] + runs[-1, 2] for runs in found), bool)
-    kept = []
+    kept, places = [], set()
     for i in sorted(range(len(found)), key=lambda i: -found[i][:, 2].sum()):
         runs = found[i]
         begin, end = int(runs[0, 0]), int(runs[-1, 0] + runs[-1, 2])
@@ -127,6 +128,10 @@ def telling(found: list[np.ndarray], min_words: int, min_share: float) -> list[i
         around = matched[max(0, begin - min_words): end + min_words] if short else matched[begin:end]
         if len(around) >= min_words and around.mean() >= (0.5 if short else min_share):
             continue
+        place = sources[i], int(runs[0, 1]), begin // max(1, min_words // 4)
+        if short and place in places:
+            continue
+        places.add(place)
         kept.append(i)
         if runs[:, 2].sum() >= min_share * min_words:
             for start, _, length in runs.tolist():
@@ -280,7 +285,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 50, min_share: floa
                         for runs in chains(runs_of_seeds(at[a:b], source_at[a:b], sizes[a:b], size + window)):
                             if alone or len(runs) > 1 or runs[0, 2] > short:
                                 found.append((ids[a], sources[a], runs))
-                rows += [found[i] for i in telling([x[2] for x in found], min_words, min_share)]
+                rows += [found[i] for i in telling([x[2] for x in found], [x[1] for x in found], min_words, min_share)]
             yield pa.RecordBatch.from_arrays([
                 pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.int64()),
                 *(pa.array([int(f(x[2])) for x in rows], pa.int32()) for f in (
