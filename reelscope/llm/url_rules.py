@@ -43,12 +43,12 @@ def address(url: Column) -> Column:
     """The address a url usually redirects to; null without a host.
 
     Sites send http to https, ``www.`` and ``m.`` hosts to the bare one, and drop fragments, index files,
-    a final slash and parameters that only track or page a visit.
+    a final slash and parameters that only track a visit. Numbered pages of a list are different pages.
     """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    path = F.regexp_replace(F.regexp_replace(url_path(url), r"(/index)?\.html?$", ""), r"/+$", "")
+    path = F.regexp_replace(F.regexp_replace(url_path(url), r"/index\.html?$", ""), r"/+$", "")
     query = F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1)
-    query = F.array_join(F.filter(F.split(query, "&"), lambda x: (x != "") & ~x.rlike("^(utm_[a-z]+|ref|page)(=|$)")), "&")
+    query = F.array_join(F.filter(F.split(query, "&"), lambda x: (x != "") & ~x.rlike("^(utm_[a-z]+|ref)(=|$)")), "&")
     return F.when(url_host(url) != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
