@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,23 +27,43 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2}+)(?![ \t\w.,:])")
+#: The two first bytes of zlib data: method and window size, then a check of both and no preset dictionary.
+_ZLIB = [bytes([a, b]) for a in range(0x08, 0x79, 16) for b in range(256) if (a << 8 | b) % 31 == 0 and not b & 32]
+#: How gzip, bzip2, xz and zlib data begins.
+_COMPRESSED = re.compile(b"|".join([rb"\x1f\x8b\x08", rb"BZh[1-9]1AY&SY", rb"\xfd7zXZ\x00", *map(re.escape, _ZLIB)]))
 #: A text without a match has neither a secret nor an encoded layer.
 _ANY = (r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{32}|%[0-9A-Fa-f]{2}|\\[ux]|&#|"
         r"[A-Za-z0-9+/_-]{16}")
 _SUSPECT = re.compile(_ANY)
+#: Inflated data is scanned in windows of so many bytes, which overlap by so many.
+_WINDOW, _OVERLAP = 1 << 20, 1 << 12
 
 
 class Layer(NamedTuple):
-    """A decoded text; character i stands for ``lows[i]`` to ``highs[i]`` of the original text."""
+    """A decoded text; character i stands for ``lows[i]`` to ``highs[i]`` of the original text.
+
+    Below base64 all characters stand for the whole encoded run, so one place is enough. There, ``data``
+    holds the bytes that the text was read from.
+    """
 
     text: str
     lows: np.ndarray
     highs: np.ndarray
     path: str
+    data: bytes = b""
 
-    def identity(self) -> tuple[str, bytes]:
-        """The decoded text and a digest of the places it stands for."""
-        return self.text, hashlib.sha256(np.concatenate([self.lows, self.highs])).digest()
+    def identity(self) -> bytes:
+        """A digest of the decoded text and the places it stands for."""
+        digest = hashlib.sha256(self.data or self.text.encode("utf-8", "surrogatepass"))
+        for part in (self.lows, self.highs):
+            digest.update(part)
+        return digest.digest()
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        """The places in the original text of some characters."""
+        last = len(self.lows) - 1
+        return int(self.lows[min(start, last)]), int(self.highs[min(end - 1, last)])
 
 
 def _matches(text: str) -> list[tuple[str, int, int]]:
@@ -53,30 +73,59 @@ def _matches(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in _HEX.finditer(text)]
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """Decompressed gzip, zlib, bzip2 or xz data; None for anything else."""
-    try:
-        if data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] & 15 == 8 and (data[0] << 8 | data[1]) % 31 == 0:
-            return zlib.decompress(data, 47)
-        if data[:3] == b"BZh":
-            return bz2.decompress(data)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.decompress(data)
-    except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
-        pass
-    return None
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """What the gzip, zlib, bzip2 and xz streams inside some bytes hold, in overlapping windows.
+
+    Only one window is in memory at a time, however much a stream holds. One cut short is read as far as it goes.
+    """
+    at = 0
+    while match := _COMPRESSED.search(data, at):
+        at, head = match.start() + 1, match[0][:1]
+        stream = bz2.BZ2Decompressor() if head == b"B" else lzma.LZMADecompressor() if head == b"\xfd" else zlib.decompressobj(47)
+        rest, tail = memoryview(data)[match.start():], b""
+        try:
+            while part := stream.decompress(rest, _WINDOW):
+                yield tail + part
+                tail = (tail + part)[-_OVERLAP:]
+                rest = getattr(stream, "unconsumed_tail", b"")
+                if stream.eof:
+                    break
+        except (zlib.error, OSError, EOFError, ValueError, lzma.LZMAError):
+            continue
+        if stream.eof:
+            at = max(at, len(data) - len(stream.unused_data))
+
+
+def _encoded_runs(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and characters of each run that may be base64, line breaks inside it left out.
+
+    Wrapped lines are equally long, but for the last; the first may be joined to text before it.
+    """
+    end = 0
+    while match := _BASE64.search(text, end):
+        lines, end = [match[0]], match.end()
+        while not lines[-1].endswith("=") and (more := _NEXT_LINE.match(text, end)) and len(more[1]) <= len(lines[-1]) and (
+                len(lines) < 3 or len(lines[-1]) == len(lines[1])):
+            lines.append(more[1])
+            end = more.end()
+        yield match.start(), end, "".join(lines)
 
 
 def _unescaped(layer: Layer, pattern: re.Pattern, name: str) -> Layer | None:
     """The layer with all escapes of one kind replaced by their characters."""
+    def character(match: re.Match) -> str:
+        if pattern is _URL:
+            return bytes.fromhex(match[0].replace("%", "")).decode("utf-8", "replace")
+        digits = next(x for x in match.groups() if x)
+        code = int(digits, 10 if match[5] else 16)
+        return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "\ufffd"
+
+    if len(layer.lows) == 1:
+        text, n = pattern.subn(character, layer.text)
+        return Layer(text, layer.lows, layer.highs, f"{layer.path}/{name}") if n else None
     parts, lows, highs, at = [], [], [], 0
     for match in pattern.finditer(layer.text):
-        if pattern is _URL:
-            text = bytes.fromhex(match[0].replace("%", "")).decode("utf-8", "replace")
-        else:
-            digits = next(x for x in match.groups() if x)
-            code = int(digits, 10 if match[5] else 16)
-            text = chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "\ufffd"
+        text = character(match)
         a, b = match.span()
         parts += [layer.text[at:a], text]
         width = len(match[0]) / max(1, len(text))
@@ -90,48 +139,52 @@ def _unescaped(layer: Layer, pattern: re.Pattern, name: str) -> Layer | None:
                  np.concatenate([*highs, layer.highs[at:]]), f"{layer.path}/{name}")
 
 
-def _below(layer: Layer) -> list[Layer]:
-    """The layers directly below one: its escapes undone, and each base64 run decoded.
+def _below(layer: Layer) -> Iterator[Layer]:
+    """The layers directly below one: its escapes undone, each base64 run decoded, compressed data inflated.
 
-    Decoded data may hold any character, and bytes that are not UTF-8; it is left out only where it can
-    hold neither a secret nor a further layer.
+    A base64 run may be joined to text before it, as in ``data/`` or ``v1/``, so it is decoded from each of its
+    first four characters. Decoded data may hold any character, and bytes that are not UTF-8; it is left out
+    only where it can hold neither a secret nor a further layer.
     """
-    found = [x for x in (_unescaped(layer, _URL, "url"), _unescaped(layer, _UNICODE, "unicode")) if x]
-    for match in _BASE64.finditer(layer.text):
-        body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
-        try:
-            data, path = base64.b64decode(body + "=" * (-len(body) % 4)), f"{layer.path}/base64"
-        except (binascii.Error, ValueError):
-            continue
-        while (inner := _inflate(data)) is not None and inner != data:
-            data, path = inner, f"{path}/compressed"
-        if _SUSPECT.search(text := data.decode("utf-8", "replace")):
-            low, high = layer.lows[match.start()], layer.highs[match.end() - 1]
-            found.append(Layer(text, np.full(len(text), low), np.full(len(text), high), path))
-    return found
+    def hidden(data: bytes, lows: np.ndarray, highs: np.ndarray, name: str) -> Iterator[Layer]:
+        text = data.decode("utf-8", "replace")
+        if _SUSPECT.search(text) or _COMPRESSED.search(data):
+            yield Layer(text, lows, highs, f"{layer.path}/{name}", data)
+
+    for escaped in (_unescaped(layer, _URL, "url"), _unescaped(layer, _UNICODE, "unicode")):
+        if escaped:
+            yield escaped
+    for part in _inflated(layer.data):
+        yield from hidden(part, layer.lows, layer.highs, "compressed")
+    for start, end, run in _encoded_runs(layer.text):
+        low, high = (np.array([x]) for x in layer.span(start, end))
+        run = run.rstrip("=").replace("-", "+").replace("_", "/")
+        for first in range(4):
+            body = run[first: len(run) - ((len(run) - first) % 4 == 1)]
+            yield from hidden(base64.b64decode(body + "=" * (-len(body) % 4)), low, high, "base64")
 
 
 def find_secrets(text: str) -> list[dict]:
     """Secrets of a text and of all layers below it, as spans of the text itself.
 
-    A worklist holds the layers still to scan. Every layer is scanned and unwrapped once: a text that
-    was met before at the same place is skipped, which ends cycles, while copies elsewhere have spans of
-    their own. A secret inside base64 spans the whole encoded run.
+    A worklist holds the layers at work, each decoded only when its turn comes. Every layer is scanned and
+    unwrapped once: a text that was met before at the same place is skipped, which ends cycles, while copies
+    elsewhere have spans of their own. A secret inside base64 spans the whole encoded run. Compressed data is
+    read in windows of 1 MB, so its size once inflated doesn't matter; a further compressed stream inside it is
+    followed to the end of its window.
     """
     place = np.arange(len(text))
-    whole = Layer(text, place, place + 1, "")
-    work, seen, found = [whole], {whole.identity()}, {}
+    work, seen, found = [iter([Layer(text, place, place + 1, "")])], set(), {}
     while work:
-        layer = work.pop()
-        for kind, a, b in _matches(layer.text):
-            span = (kind, int(layer.lows[a]), int(layer.highs[b - 1]))
-            found[span] = min(found.get(span, layer.path), layer.path)
-        for below in _below(layer):
-            if (identity := below.identity()) not in seen:
-                seen.add(identity)
-                work.append(below)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (identity := layer.identity()) not in seen:
+            seen.add(identity)
+            for kind, a, b in _matches(layer.text):
+                span = (kind, *layer.span(a, b))
+                found[span] = min(found.get(span, layer.path), layer.path)
+            work.append(_below(layer))
     order = sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
     return [{"kind": k, "start": a, "end": b, "layer": found[k, a, b]} for k, a, b in order]
 

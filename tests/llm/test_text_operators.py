@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
+import lzma
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -197,6 +200,29 @@ def test_encoded_secrets_beside_unusual_characters(odd):
         assert [(s["start"], s["end"]) for s in secrets.find_secrets(f"a {run} b")] == [(2, 2 + len(run))]
 
 
+def test_encoded_secrets_joined_to_other_text():
+    # The credential is made up for the test.
+    data = b"-- settings --\n" + b"password = hunter2hunter2" + bytes(range(256)) * 2
+    for layer in (data, gzip.compress(data), bz2.compress(data), lzma.compress(data), zlib.compress(data), gzip.compress(gzip.compress(data))):
+        run = base64.b64encode(layer).decode()
+        wrapped = "\n".join(run[i: i + 76] for i in range(0, len(run), 76))
+        for before in ("", "v1/", "data/", "x/", "a_"):
+            for body in (run, wrapped, wrapped.replace("\n", "\r\n  ")):
+                found = [s for s in secrets.find_secrets(f"é {before}{body}\nplain words") if s["kind"] == "assign"]
+                assert [(s["start"], s["end"]) for s in found] == [(2, 2 + len(before + body))], (before, body, found)
+
+
+def test_compressed_bombs_take_little_memory():
+    # The credential is made up for the test.
+    data = b"xy " * 7_000_000 + b"password = hunter2hunter2"
+    text = base64.b64encode(zlib.compress(data, 9)).decode()
+    tracemalloc.start()
+    found = secrets.find_secrets(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(s["kind"], s["start"], s["end"]) for s in found] == [("assign", 0, len(text))] and peak < 50_000_000
+
+
 def near_copies(rng: random.Random) -> list[str | None]:
     texts: list[str | None] = [None, "", " \n", "Ba ke", "ba KE", "ba ke lo", "x"]
     for n in (4, 6, 7, 9, 14, 18, 25, 60, 200):
@@ -342,13 +368,15 @@ def test_url_rules_reach_aliases(spark):
     pages = [
         (1, "https://a.net/x", ""), (2, "http://a.org/x", link("https://www.a.net/x/")), (3, "http://b.org/", '<meta http-equiv=refresh content="0; url=http://a.org/x">'),
         (4, "http://c.org/", link("//EXAMPLE.net/en/1")), (5, "http://d.net/q", link("http://c.org")), (6, "http://e.org", link("/home")),
-        (7, "http://Sub.Example.NET/en/1?x#y", None), (8, None, None), (9, "no address", "x"), (10, "http://a.org/x?utm_source=f#top", None), (11, "x://net", "")]
+        (7, "http://Sub.Example.NET/en/1?x#y", None), (8, None, None), (9, "no address", "x"), (10, "http://a.org/x?utm_source=f#top", None), (11, "x://net", ""),
+        (12, "http://a.org/x?page=2", ""), (13, "http://a.org/x.html", "")]
     rows = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_rules.judge_pages(rows, RULES).collect()}
     assert got == {
         1: ("a.net", "/x", "net/", "block"), 2: ("a.org", "/x", None, "block"), 3: ("b.org", "/", None, "block"), 4: ("c.org", "/", None, "block"),
         5: ("d.net", "/q", "net/", "block"), 6: ("e.org", "", None, "allow"), 7: ("sub.example.net", "/en/1", "example.net/en/", "allow"),
-        8: ("", "", None, "allow"), 9: ("", "", None, "allow"), 10: ("a.org", "/x", None, "block"), 11: ("net", "", None, "allow")}
+        8: ("", "", None, "allow"), 9: ("", "", None, "allow"), 10: ("a.org", "/x", None, "block"), 11: ("net", "", None, "allow"),
+        12: ("a.org", "/x", None, "allow"), 13: ("a.org", "/x.html", None, "allow")}
     redirects = spark.createDataFrame([("http://sub.example.net/en/1?x", "http://c.org/")], "source string, target string")
     freed = {r["page_id"]: r["verdict"] for r in url_rules.judge_pages(rows, RULES, redirects).collect()}
     assert freed[4] == "allow" and freed[5] == "block" and freed[2] == "block"
