@@ -13,78 +13,96 @@ from pyspark.sql import functions as F
 from reelscope.llm.batches import text_slices
 from reelscope.llm.tokens import Encoder, spread, tokenizer_file
 
-BLOCKS = ("part long, start long, n_tokens long, doc_ids binary, doc_symbols binary, doc_tokens binary, "
+BLOCKS = ("part long, start long, n_tokens long, doc_ids binary, doc_tokens binary, "
           "first_rule long, rules binary, rule_lengths binary, symbols binary")
 
+#: A rule takes 12 bytes and each use of it saves 4, so a pair must occur more than three times to pay.
+MIN_COUNT = 4
+
 _SLOT_BITS = 21
-_LEFT, _RIGHT = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
+_LEFT, _RIGHT = 0x9E3779B1, 0x85EBCA77
 
 
 def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
-             min_count: int = 1000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             min_count: int = MIN_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs of neighbours by new symbols until no pair occurs ``min_count`` times.
 
     ``last`` marks ids after which a document ends; no pair crosses it. Each pass replaces many pairs:
-    where two frequent pairs overlap, the more frequent one wins. Returns the symbols that remain,
-    the marks of document ends among them, and the rules: the pair that symbol ``first_rule + i`` is.
+    where two frequent pairs overlap, the more frequent one wins. Pairs are counted in hashed slots, and the
+    hash changes with each pass, so that no pair hides another for good. A pair once found rare stays rare and
+    is not counted again; only pairs with a new symbol are. Returns the symbols that remain, the marks of
+    document ends among them, and the rules: the pair that symbol ``first_rule + i`` is.
     """
     symbols, last = ids.astype(np.uint32), last.copy()
+    live = ~last
+    live[-1:] = False
     rules: list[np.ndarray] = []
-    made = 0
-    none = 1 << _SLOT_BITS
-    while len(symbols) > 1:
-        slot = ((symbols[:-1] * _LEFT + symbols[1:] * _RIGHT) >> np.uint32(32 - _SLOT_BITS)).astype(np.int64)
-        slot[last[:-1]] = none
-        often = np.bincount(slot, minlength=none + 1) >= min_count
-        often[none] = False
-        places = np.flatnonzero(often[slot])
-        key = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
+    made = turn = 0
+    slots = 1 << _SLOT_BITS
+    named, rank = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
+    while len(places := np.flatnonzero(live)):
+        left, right = (np.uint32(x * (step * turn + 1) & 0xFFFFFFFF) for x, step in ((_LEFT, 2), (_RIGHT, 4)))
+        turn += 1
+        a, b = symbols[places], symbols[places + 1]
+        slot = ((a * left + b * right) >> np.uint32(32 - _SLOT_BITS)).astype(np.int64)
+        often = np.bincount(slot, minlength=slots)[slot] >= min_count
+        live[places[~often]] = False
+        places, slot, key = places[often], slot[often], a[often].astype(np.uint64) << np.uint64(32) | b[often]
         # Where two pairs share a slot, one of them waits for a later pass.
-        named = np.zeros(none, np.uint64)
-        named[slot[places]] = key
-        places = places[named[slot[places]] == key]
-        counts = np.bincount(slot[places], minlength=none)
+        named[slot] = key
+        own = named[slot] == key
+        places, slot = places[own], slot[own]
+        counts = np.bincount(slot, minlength=slots)
+        often = counts[slot] >= min_count
+        live[places[~often]] = False
+        places, slot = places[often], slot[often]
+        if not len(places):
+            continue
         found = np.flatnonzero(counts >= min_count)
         found = found[np.argsort(-counts[found], kind="stable")]
-        pairs = named[found]
-        rank = np.full(none, len(pairs), np.int32)
-        rank[found] = np.arange(len(pairs))
-        level = np.full(len(symbols) + 1, 2 * len(pairs) + 2, np.int32)
-        level[places + 1] = 2 * rank[slot[places]]
+        rank[found] = np.arange(len(found))
+        level = 2 * rank[slot]
+        beside = np.diff(places) == 1
         # Runs of one repeated symbol: every other pair, from the left.
-        same = np.append(False, (level[1:-1] == level[2:]) & (level[2:] < 2 * len(pairs)))
+        same = np.append(False, beside & (level[1:] == level[:-1]))
         if same.any():
             at = np.arange(len(same))
-            level[1:] += (at - np.maximum.accumulate(np.where(same, 0, at))) % 2
-        own = level[1:-1]
-        chosen = np.flatnonzero((own < 2 * len(pairs)) & (own < level[:-2]) & (own < level[2:]))
-        used = np.bincount(own[chosen] // 2, minlength=len(pairs) + 1)
-        worth = used >= min_count // 2
-        if not worth.any():
-            break
-        chosen = chosen[worth[own[chosen] // 2]]
-        number = np.cumsum(worth) - 1
-        new = first_rule + made + number[own[chosen] // 2]
-        rules.append(pairs[worth[:-1]])
+            level += ((at - np.maximum.accumulate(np.where(same, 0, at))) % 2).astype(np.int32)
+        first = np.append(True, ~beside | (level[1:] < level[:-1])) & np.append(~beside | (level[:-1] < level[1:]), True)
+        chosen, pair = places[first], level[first] // 2
+        worth = np.bincount(pair, minlength=len(found)) >= min_count // 2
+        chosen, pair = chosen[worth[pair]], pair[worth[pair]]
+        rules.append(named[found[worth]])
+        symbols[chosen] = first_rule + made + (np.cumsum(worth) - 1)[pair]
         made += len(rules[-1])
-        symbols[chosen] = new
         last[chosen] = last[chosen + 1]
+        for changed in (chosen, chosen[chosen > 0] - 1):
+            live[changed] = ~last[changed]
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
-        symbols, last = symbols[keep], last[keep]
+        symbols, last, live = symbols[keep], last[keep], live[keep]
+        live[-1:] = False
     flat = np.concatenate(rules) if rules else np.zeros(0, np.uint64)
     return symbols, last, np.stack([flat >> np.uint64(32), flat & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
 
 
+def expansion_lengths(first_rule: int, rules: np.ndarray) -> np.ndarray:
+    """How many ids each rule stands for."""
+    lengths: list[int] = []
+    for a, b in rules.tolist():
+        lengths.append((lengths[a - first_rule] if a >= first_rule else 1) + (lengths[b - first_rule] if b >= first_rule else 1))
+    return np.array(lengths, np.uint32)
+
+
 class Grammar:
     """Expands symbols; rules refer only to ids and earlier rules."""
 
-    def __init__(self, first_rule: int, rules: np.ndarray, lengths: np.ndarray | None = None):
+    def __init__(self, first_rule: int, rules: np.ndarray):
         self.first, self.rules = first_rule, rules
         texts: list[np.ndarray] = []
         for a, b in rules.tolist():
             texts.append(np.concatenate([texts[x - first_rule] if x >= first_rule else np.array([x], np.uint32) for x in (a, b)]))
-        self.lengths = np.array([len(t) for t in texts], np.int64) if lengths is None else lengths.astype(np.int64)
+        self.lengths = np.array([len(t) for t in texts], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.ids = np.concatenate([*texts, np.zeros(0, np.uint32)])
 
@@ -105,22 +123,33 @@ class Grammar:
         out[inside] = self.ids[spread(self.starts[own], self.lengths[own])]
         return out
 
-    def read(self, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
-        """Ids ``start`` to ``stop`` of a sequence, expanding only the symbols that hold them."""
-        ends = np.cumsum(self.sizes(symbols))
-        a, b = np.searchsorted(ends, [start, stop - 1], "right")
-        before = int(ends[a - 1]) if a else 0
-        return self.expand(symbols[a: b + 1])[start - before: stop - before]
+
+def read_range(first_rule: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Ids ``start`` to ``stop`` of a sequence, expanding only the symbols and rules that hold them."""
+    sizes = np.ones(len(symbols), np.int64)
+    inside = symbols >= first_rule
+    sizes[inside] = lengths[symbols[inside].astype(np.int64) - first_rule]
+    ends = np.cumsum(sizes)
+    a, b = np.searchsorted(ends, [start, stop - 1], "right")
+    work, ids = symbols[a: b + 1].tolist()[::-1], []
+    while work:
+        symbol = work.pop()
+        if symbol < first_rule:
+            ids.append(symbol)
+        else:
+            work += rules[symbol - first_rule, ::-1].tolist()
+    before = int(ends[a - 1]) if a else 0
+    return np.array(ids[start - before: stop - before], np.uint32)
 
 
 def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = None, end_id: int = 2,
-                     min_count: int = 1000, partitions: int | None = None) -> None:
+                     min_count: int = MIN_COUNT, partitions: int | None = None) -> None:
     """Encode whole texts and write their ids to ``path`` in ascending ``doc_id`` order.
 
     Each document (null or empty text: no ids) is closed by ``end_id``. The file is a Parquet folder
-    with a row per block of documents: its grammar rules with their expansion lengths, its symbols,
-    where each document ends among them, and the ids that its task wrote before it. Spark's writer commits whole tasks, so a lost executor
-    leaves no partial block. Repeated rows are written as often as they occur, null ids first.
+    with a row per block of documents: its grammar rules with their expansion lengths, its symbols, the
+    length of each document, and how many ids its task wrote before it. Spark's writer commits whole tasks,
+    so a lost executor leaves no partial block. Repeated rows are written as often as they occur, null ids first.
     """
     source = tokenizer_file(tokenizer)
 
@@ -136,13 +165,12 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = No
             last[ends] = True
             closed = np.full(len(last), end_id, np.uint32)
             closed[~last] = ids
-            symbols, marks, rules = compress(closed, last, first_rule, min_count)
-            lengths = Grammar(first_rule, rules).lengths
+            symbols, _, rules = compress(closed, last, first_rule, min_count)
             doc_ids = batch.column("doc_id")
             known = np.where(doc_ids.is_valid().to_numpy(zero_copy_only=False), doc_ids.fill_null(0).to_numpy(), np.iinfo(np.int64).min)
             cells = [TaskContext.get().partitionId(), start, len(closed), known.tobytes(),
-                     (np.flatnonzero(marks) + 1).astype(np.int64).tobytes(), tokens.astype(np.int64).tobytes(),
-                     first_rule, rules.tobytes(), lengths.astype(np.uint32).tobytes(), symbols.tobytes()]
+                     tokens.astype(np.int64).tobytes(),
+                     first_rule, rules.tobytes(), expansion_lengths(first_rule, rules).tobytes(), symbols.tobytes()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x], pa.binary() if isinstance(x, bytes) else pa.int64()) for x in cells],
                 [c.split()[0] for c in BLOCKS.split(", ")])
@@ -154,30 +182,50 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = No
     ordered.mapInArrow(blocks, BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
-def read_token_file(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a token file: ``doc_id``, ``start`` (ids before it in the file), ``ids``.
-
-    ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
-    """
+def _stored_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The blocks of a token file, with ``start`` counted from the beginning of the file."""
     stored = spark.read.parquet(path)
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     # One row for each task that wrote: few enough to order in one place and to send to every task.
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    return stored.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before"))
+
+
+def read_ids(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """Ids ``start`` to ``stop`` of a token file, as a row of ``start`` and ``ids`` for each block that holds some.
 
+    With a document's place, as ``read_token_file`` gives it, this reads that document alone.
+    """
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                rules, lengths, symbols = (np.frombuffer(row[c], np.uint32) for c in ("rules", "rule_lengths", "symbols"))
+                first, end = max(start, row["start"]), min(stop, row["start"] + row["n_tokens"])
+                ids = read_range(row["first_rule"], rules.reshape(-1, 2), lengths, symbols, first - row["start"], end - row["start"])
+                yield pa.RecordBatch.from_arrays([pa.array([first], pa.int64()), pa.array([ids.tobytes()], pa.binary())], ["start", "ids"])
+
+    held = _stored_blocks(spark, path).where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)).where(F.lit(start < stop))
+    return held.select("start", "n_tokens", "first_rule", "rules", "rule_lengths", "symbols").mapInArrow(pieces, "start long, ids binary")
+
+
+def read_token_file(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of a token file: ``doc_id``, ``start`` (ids before it in the file), ``ids``.
+
+    ``ids`` holds little-endian unsigned 32-bit integers, the end id included.
+    """
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                rules = np.frombuffer(row["rules"], np.uint32).reshape(-1, 2)
-                grammar = Grammar(row["first_rule"], rules, np.frombuffer(row["rule_lengths"], np.uint32))
+                grammar = Grammar(row["first_rule"], np.frombuffer(row["rules"], np.uint32).reshape(-1, 2))
                 ids = grammar.expand(np.frombuffer(row["symbols"], np.uint32))
                 sizes = np.frombuffer(row["doc_tokens"], np.int64)
                 ends = np.cumsum(sizes)
                 doc_ids = np.frombuffer(row["doc_ids"], np.int64)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(doc_ids, mask=doc_ids == np.iinfo(np.int64).min),
-                    pa.array(ends - sizes + row["start"] + row["before"]),
+                    pa.array(ends - sizes + row["start"]),
                     pa.array([ids[b - n: b].tobytes() for b, n in zip(ends.tolist(), sizes.tolist())], pa.binary())],
                     ["doc_id", "start", "ids"])
 
-    columns = ["doc_ids", "doc_tokens", "first_rule", "rules", "rule_lengths", "symbols", "start", "before"]
-    return stored.join(F.broadcast(parts), "part").select(*columns).mapInArrow(documents, "doc_id long, start long, ids binary")
+    columns = ["doc_ids", "doc_tokens", "first_rule", "rules", "symbols", "start"]
+    return _stored_blocks(spark, path).select(*columns).mapInArrow(documents, "doc_id long, start long, ids binary")

@@ -70,11 +70,17 @@ def test_byte_pairs_round_trip(spark, texts, expected_ids):
 
 def test_token_file_round_trip(spark, texts, expected_ids, tmp_path):
     path = str(tmp_path / "tokens")
-    grammar.write_token_file(table(spark, texts), path, min_count=20, partitions=3)
-    start = 0
+    grammar.write_token_file(table(spark, texts), path, partitions=3)
+    start, everything = 0, []
     for row in grammar.read_token_file(spark, path).orderBy("doc_id").collect():
         assert (row["start"], as_ids(row["ids"])) == (start, [*expected_ids[row["doc_id"]], 2])
         start += len(expected_ids[row["doc_id"]]) + 1
+        everything += as_ids(row["ids"])
+    for a, b in ((0, 1), (17, 20_000), (start - 3, start), (5, 5)):
+        pieces = grammar.read_ids(spark, path, a, b).orderBy("start").collect()
+        assert [x for p in pieces for x in as_ids(p["ids"])] == everything[a:b]
+    grammar.write_token_file(table(spark, []), path + "-empty")
+    assert grammar.read_token_file(spark, path + "-empty").count() == 0
     assert start == sum(len(x) + 1 for x in expected_ids.values())
 
 
@@ -88,7 +94,19 @@ def test_grammar_reads_any_range():
     assert len(rules) and len(symbols) < len(ids) / 2 and marks.sum() == 3
     assert (found.expand(symbols) == ids).all()
     for a, b in ((0, 1), (95, 105), (3090, 3300), (len(ids) - 5, len(ids))):
-        assert (found.read(symbols, a, b) == ids[a:b]).all()
+        assert (grammar.read_range(100, rules, grammar.expansion_lengths(100, rules), symbols, a, b) == ids[a:b]).all()
+
+
+def test_every_frequent_pair_is_replaced():
+    # Among so many rare pairs, some share a slot with a frequent one.
+    rng = np.random.default_rng(2)
+    noise = rng.integers(1000, 50_000, 2_000_000).astype(np.uint32)
+    ids = np.concatenate([np.tile(np.arange(200, dtype=np.uint32), 50), noise])
+    symbols, _, rules = grammar.compress(ids, np.zeros(len(ids), bool), 60_000)
+    assert (grammar.Grammar(60_000, rules).expand(symbols) == ids).all()
+    pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    different = pairs[symbols[:-1] != symbols[1:]]
+    assert np.unique(different, return_counts=True)[1].max() < grammar.MIN_COUNT
 
 
 def test_packing_keeps_every_id_once(spark, texts, expected_ids):
