@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.operators import curves, history, labels, reach, validation
+from reelscope.operators import curves, history, labels, reach, themes, validation
 from reelscope.operators.current import keyed_snapshot
 from reelscope.operators.engagement import upload_instant
 from reelscope.plans.common import Tables
@@ -72,3 +72,21 @@ def halving_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         return t.run_log.where(F.col("config_id").isin(config_ids)).join(videos, "video_id", "left_semi")
 
     return validation.halving_sweep(t.human_labels, t.scoring_configs, ask)
+
+
+def twist_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes of what surprises viewers, by the model's descriptions, with the engagement of each."""
+    t = Tables(spark, tables_dir)
+    return themes.twist_themes(keyed_snapshot(t.video_metadata), t.current())
+
+
+def twist_timing_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement by the part of a video that has passed before the surprise."""
+    t = Tables(spark, tables_dir)
+    return themes.twist_timing_engagement(keyed_snapshot(t.video_metadata), t.current())
+
+
+def expectation_gap_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement by what viewers expected and what they got: better, worse or as welcome."""
+    t = Tables(spark, tables_dir)
+    return themes.expectation_gap_engagement(keyed_snapshot(t.video_metadata), t.current())

@@ -540,6 +540,25 @@ SELECT concat_ws('+', CASE WHEN a = 0 THEN 'lang' END, CASE WHEN b = 0 THEN 'len
 FROM tested"""
 
 # Query name -> reference SQL.
+_REACH = """avg(video_plays) AS mean_plays, avg(video_likes) AS mean_likes, avg(video_shares) AS mean_shares,
+  avg(video_comments) AS mean_comments, avg(CASE WHEN video_plays >= 0 THEN ln(1 + video_plays) END) AS mean_log_plays"""
+
+TWIST_TIMING_ENGAGEMENT = f"""
+WITH {CURRENT_CTE},{SNAPSHOT_CTE}
+SELECT CASE WHEN ai_unexpectedness_duration BETWEEN 0 AND duration
+       THEN CAST(least(9, 10 * ai_unexpectedness_duration // duration) AS BIGINT) END AS tenth,
+  count(*) AS videos, avg(ai_unexpectedness_rating) AS mean_unexpectedness, {_REACH}
+FROM snapshot JOIN current USING (video_id)
+WHERE duration > 0 AND ai_unexpectedness_duration IS NOT NULL GROUP BY 1"""
+
+EXPECTATION_GAP_ENGAGEMENT = f"""
+WITH {CURRENT_CTE},{SNAPSHOT_CTE}
+SELECT ai_expected_desirability AS expected, ai_unexpected_desirability AS actual,
+  ai_unexpected_desirability - ai_expected_desirability AS gap, count(*) AS videos, {_REACH}
+FROM snapshot JOIN current USING (video_id)
+WHERE ai_expected_desirability BETWEEN 1 AND 5 AND ai_unexpected_desirability BETWEEN 1 AND 5 GROUP BY ALL"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "list_batches": LIST_BATCHES,
     "scan_media": SCAN_MEDIA,
@@ -588,6 +607,8 @@ REFERENCE_SQL: dict[str, str] = {
     "metadata_without_media": METADATA_WITHOUT_MEDIA,
     "duplicate_results": DUPLICATE_RESULTS,
     "metadata_validation": METADATA_VALIDATION,
+    "twist_timing_engagement": TWIST_TIMING_ENGAGEMENT,
+    "expectation_gap_engagement": EXPECTATION_GAP_ENGAGEMENT,
     "label_discrepancies": LABEL_DISCREPANCIES,
     "label_agreement": LABEL_AGREEMENT,
     "best_settings": BEST_SETTINGS,

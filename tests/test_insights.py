@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelscope import rubric
 from reelscope.functions.ids import lenient_long, video_id_from_path
-from reelscope.operators import curves, reach, validation
+from reelscope.operators import curves, reach, themes, validation
 from reelscope.plans import insights, scoring
 from reelscope.session import read_table
 from reelscope.streaming import jobs
@@ -194,3 +194,23 @@ def test_daily_uploads_count_once_when_stopped_between_two_writes(spark, sf001,
     jobs.start_daily_uploads(parquet_stream(spark, source, max_files_per_trigger=1), targets[1]).awaitTermination()
     clean, stopped = (sorted(map(str, jobs.read_daily_uploads(spark, t).collect())) for t in targets)
     assert clean == stopped
+
+
+def test_planted_themes_are_found_again(spark):
+    # Descriptions are made up for the test.
+    rng = random.Random(4)
+    topics = (["cat", "jumps", "window", "glass", "paw"], ["cake", "cuts", "shoe", "knife", "frosting"],
+              ["dancer", "mask", "grandmother", "stage", "reveals"], ["car", "drives", "river", "boat", "floats"])
+    rows = [(i, " ".join(["the video shows", *rng.sample(topics[i % 4], 3), rng.choice(["quickly", "slowly"])]), 3) for i in range(400)]
+    rows += [(400, None, 1), (401, "N/A", 1), (402, " ", 1), (403, "unheard", 2)]
+    current = spark.createDataFrame(rows, f"video_id long, {rubric.TEXT_FIELD} string, ai_unexpectedness_rating long")
+    found, terms = themes.video_themes(current, k=4)
+    theme = {r["video_id"]: r["theme"] for r in found.collect()}
+    assert len(theme) == 401 and theme[403] == 0
+    assert len({(i % 4, theme[i]) for i in range(400)}) == 4 == len({theme[i] for i in range(400)})
+    told = {r["theme"]: set(r["terms"][:5]) for r in terms.collect()}
+    assert all(told[theme[i]] == set(topics[i]) for i in range(4))
+    snapshot = spark.createDataFrame([(i, 100 * (i % 4), 1, 1, 1) for i in range(300)], "video_id long, video_plays long, video_likes long, video_shares long, video_comments long")
+    compared = {r["theme"]: r for r in themes.twist_themes(snapshot, current, k=4).collect()}
+    assert [compared[theme[i]]["mean_plays"] for i in range(4)] == [0, 100, 200, 300] and compared[0]["terms"] == []
+    assert themes.twist_themes(snapshot, current.limit(0)).count() == 0

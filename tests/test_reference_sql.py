@@ -78,6 +78,8 @@ JOBS = {
     "stream_daily_uploads": streams.stream_daily_uploads,
     "rejects_by_reason": audits.rejects_by_reason,
     "scoring_throughput": audits.scoring_throughput,
+    "twist_timing_engagement": insights.twist_timing_engagement,
+    "expectation_gap_engagement": insights.expectation_gap_engagement,
 }
 
 
