@@ -38,13 +38,15 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
     live[-1:] = False
     rules: list[np.ndarray] = []
     made = turn = 0
-    slots = 1 << _SLOT_BITS
-    named, rank = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
     while len(places := np.flatnonzero(live)):
         left, right = (np.uint32(x * (step * turn + 1) & 0xFFFFFFFF) for x, step in ((_LEFT, 2), (_RIGHT, 4)))
         turn += 1
+        # Tables as large as there are pairs to count, so that small blocks and late passes cost little.
+        bits = min(_SLOT_BITS, max(8, len(places).bit_length()))
+        slots = 1 << bits
+        named, rank = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
         a, b = symbols[places], symbols[places + 1]
-        slot = ((a * left + b * right) >> np.uint32(32 - _SLOT_BITS)).astype(np.int64)
+        slot = ((a * left + b * right) >> np.uint32(32 - bits)).astype(np.int64)
         often = np.bincount(slot, minlength=slots)[slot] >= min_count
         live[places[~often]] = False
         places, slot, key = places[often], slot[often], a[often].astype(np.uint64) << np.uint64(32) | b[often]
