@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.plans.common import Tables
 from reelscope.session import fresh_path
 from reelscope.streaming import jobs as J
-from reelscope.streaming.sources import parquet_stream
+from reelscope.streaming.sources import parquet_stream, table_stream
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,5 +64,5 @@ def stream_label_agreement(spark: SparkSession, tables_dir: str, target: str | N
 def stream_daily_uploads(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Daily uploads and plays per language from the scrape stream, latest scrape per video."""
     target = target or fresh_path(spark, "daily_uploads")
-    _run(J.start_daily_uploads(_source(spark, tables_dir, "video_metadata"), target))
+    _run(J.start_daily_uploads(table_stream(spark, tables_dir, "video_metadata"), target))
     return J.read_daily_uploads(spark, target)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from reelscope.operators.current import latest_metadata_snapshot
 from reelscope.operators.labels import label_agreement
 from reelscope.operators.responses import ingest_saved_responses
+from reelscope.plans import streams
 from reelscope.streaming import jobs as J
 from reelscope.streaming.sources import parquet_stream
 from tests.compare import _sort_key
@@ -109,3 +112,18 @@ def test_scoring_health_restart_matches_one_pass(spark, sf001):
     target = tempfile.mkdtemp(prefix="health-")
     run_in_two_goes(spark, src, J.start_scoring_health, target)
     assert_same(J.read_scoring_health(spark, target), STREAM_SCORING_HEALTH, sf001)
+
+
+FOLDER_STREAMS = {
+    "stream_daily_uploads": ["video_metadata"],
+}
+
+
+@pytest.mark.parametrize("query", FOLDER_STREAMS)
+def test_table_in_a_folder_of_part_files_streams_like_one_file(spark, sf001, query):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in FOLDER_STREAMS[query]:
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    got, want = (getattr(streams, query)(spark, tables).collect() for tables in (folder, sf001))
+    assert len(want) > 0
+    assert sorted(map(tuple, got), key=_sort_key) == sorted(map(tuple, want), key=_sort_key)
