@@ -57,7 +57,7 @@ def stream_label_agreement(spark: SparkSession, tables_dir: str, target: str | N
     """Agreement of each setting with human labels, maintained from the prediction stream."""
     t = Tables(spark, tables_dir)
     target = target or fresh_path(spark, "label_agreement")
-    _run(J.start_label_agreement(_source(spark, tables_dir, "run_log"), t.human_labels, t.scoring_configs, target))
+    _run(J.start_label_agreement(table_stream(spark, tables_dir, "run_log"), t.human_labels, t.scoring_configs, target))
     return J.read_label_agreement(spark, target)
 
 
