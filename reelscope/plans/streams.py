@@ -28,7 +28,7 @@ def _run(query) -> None:
 def stream_media_discovery(spark: SparkSession, tables_dir: str, target: str | None = None, prefix: str = "clips/") -> DataFrame:
     """Each video object of the listing stream once, with its batch and id."""
     target = target or fresh_path(spark, "media_discovery")
-    _run(J.start_media_discovery(_source(spark, tables_dir, "media_manifest"), target, prefix))
+    _run(J.start_media_discovery(table_stream(spark, tables_dir, "media_manifest"), target, prefix))
     return J.read_media_discovery(spark, target)
 
 
