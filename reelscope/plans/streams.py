@@ -35,7 +35,7 @@ def stream_media_discovery(spark: SparkSession, tables_dir: str, target: str | N
 def stream_response_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Accepted results of the answer stream, once per record; rejects go to a side table."""
     target = target or fresh_path(spark, "response_ingest")
-    _run(J.start_response_ingest(_source(spark, tables_dir, "model_responses"), target))
+    _run(J.start_response_ingest(table_stream(spark, tables_dir, "model_responses"), target))
     return J.read_response_ingest(spark, target)
 
 
