@@ -49,7 +49,7 @@ def stream_scoring_health(spark: SparkSession, tables_dir: str, target: str | No
 def stream_latest_metadata(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """The current metadata snapshot maintained from the scrape stream."""
     target = target or fresh_path(spark, "latest_metadata")
-    _run(J.start_latest_metadata(_source(spark, tables_dir, "video_metadata"), target))
+    _run(J.start_latest_metadata(table_stream(spark, tables_dir, "video_metadata"), target))
     return J.read_latest_metadata(spark, target)
 
 
