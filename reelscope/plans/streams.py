@@ -12,11 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.plans.common import Tables
 from reelscope.session import fresh_path
 from reelscope.streaming import jobs as J
-from reelscope.streaming.sources import parquet_stream, table_stream
-
-
-def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return parquet_stream(spark, tables_dir, f"{name}.parquet")
+from reelscope.streaming.sources import table_stream
 
 
 def _run(query) -> None:
@@ -42,7 +38,7 @@ def stream_response_ingest(spark: SparkSession, tables_dir: str, target: str | N
 def stream_scoring_health(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Records, errors, bad answers and accepted answers per 15-minute window of scoring time."""
     target = target or fresh_path(spark, "scoring_health")
-    _run(J.start_scoring_health(_source(spark, tables_dir, "model_responses"), target))
+    _run(J.start_scoring_health(table_stream(spark, tables_dir, "model_responses"), target))
     return J.read_scoring_health(spark, target)
 
 

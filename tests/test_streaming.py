@@ -115,6 +115,7 @@ def test_scoring_health_restart_matches_one_pass(spark, sf001):
 
 
 FOLDER_STREAMS = {
+    "stream_scoring_health": ["model_responses"],
     "stream_latest_metadata": ["video_metadata"],
     "stream_response_ingest": ["model_responses"],
     "stream_media_discovery": ["media_manifest"],
