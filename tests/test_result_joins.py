@@ -36,6 +36,7 @@ def langs(spark):
 JOINS = {
     "fact rows": lambda s: star.fact_rows(metadata(s), results(s), langs(s)),
     "stamped fact": lambda s: star.fact_video_analytics(metadata(s), results(s), langs(s), NOW),
+    "summary by language": lambda s: engagement.language_engagement_summary(keyed_snapshot(metadata(s)), current_results(results(s))),
 }
 
 
