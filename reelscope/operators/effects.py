@@ -52,7 +52,7 @@ def rating_effect_within_creator(snapshot: DataFrame, current: DataFrame, rubric
     means = creators.groupBy("field").agg(
         (F.sum(F.col("k") * F.col("mx")) / F.sum("k")).alias("all_x"), (F.sum(F.col("k") * F.col("my")) / F.sum("k")).alias("all_y"))
     dx, dy = F.col("mx") - F.col("all_x"), F.col("my") - F.col("all_y")
-    found = creators.join(means, "field").groupBy("field").agg(
+    found = creators.join(F.broadcast(means), "field").groupBy("field").agg(
         F.count(F.lit(1)).alias("creators"), F.sum("k").alias("n"),
         F.sum(F.col("k") * F.col("vx")).alias("xx"), F.sum(F.col("k") * F.col("vxy")).alias("xy"),
         F.sum(F.col("k") * (F.col("vx") + dx * dx)).alias("pooled_xx"), F.sum(F.col("k") * (F.col("vxy") + dx * dy)).alias("pooled_xy"))

@@ -38,6 +38,8 @@ JOINS = {
     "stamped fact": lambda s: star.fact_video_analytics(metadata(s), results(s), langs(s), NOW),
     "summary by language": lambda s: engagement.language_engagement_summary(keyed_snapshot(metadata(s)), current_results(results(s))),
     "rated snapshot": lambda s: keyed_snapshot(metadata(s)).join(current_results(results(s)).select("video_id", *rubric.NUMERIC_FIELDS), "video_id"),
+    "one row per rating": lambda s: keyed_snapshot(metadata(s)).join(current_results(results(s)).select(
+        "video_id", F.explode(F.array(*rubric.NUMERIC_FIELDS)).alias("x")), "video_id"),
 }
 
 
