@@ -40,6 +40,7 @@ JOINS = {
     "rated snapshot": lambda s: keyed_snapshot(metadata(s)).join(current_results(results(s)).select("video_id", *rubric.NUMERIC_FIELDS), "video_id"),
     "one row per rating": lambda s: keyed_snapshot(metadata(s)).join(current_results(results(s)).select(
         "video_id", F.explode(F.array(*rubric.NUMERIC_FIELDS)).alias("x")), "video_id"),
+    "video dimension": lambda s: star.dim_video(metadata(s), results(s), NOW),
 }
 
 
