@@ -49,7 +49,7 @@ def chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[offsets] = True
     cut[len(data)] = False
     starts = np.flatnonzero(cut)
-    bounds = np.append(starts, len(data)).astype(np.int64)
+    bounds = np.append(starts, len(data)).astype(np.int64, copy=False)
     pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
     return pieces, np.searchsorted(starts, offsets)
 
@@ -96,9 +96,8 @@ class Encoder:
         """All ids of all texts (null: empty), joined, and the offset of each text's ids."""
         pieces, bounds = chunks(texts)
         coded = pieces.dictionary_encode()
+        del pieces
         ids, counts = self.distinct(coded.dictionary)
-        codes = coded.indices.to_numpy()
-        sizes = counts[codes]
-        begins = (np.cumsum(counts) - counts)[codes]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        return ids[spread(begins, sizes)], total[bounds]
+        known = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts)), pa.array(ids))
+        found = known.take(coded.indices)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[bounds]

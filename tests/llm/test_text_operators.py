@@ -109,6 +109,22 @@ def test_every_frequent_pair_is_replaced():
     assert np.unique(different, return_counts=True)[1].max() < grammar.MIN_COUNT
 
 
+def peak_memory(work) -> int:
+    tracemalloc.start()
+    work()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_encoding_takes_little_memory():
+    rng = np.random.default_rng(5)
+    texts = pa.array([" ".join(f"w{x}" for x in rng.integers(0, 3000, 1000)) for _ in range(500)])
+    encoder = Encoder(tokenizer_file())
+    n = len(encoder.encode(texts)[0])
+    assert peak_memory(lambda: encoder.encode(texts)) < 20 * n
+
+
 def test_packing_keeps_every_id_once(spark, texts, expected_ids):
     pieces = packing.pack_documents(table(spark, texts).coalesce(1), length=64).orderBy("sequence_id", "offset").collect()
     filled, docs = Counter(), defaultdict(dict)
