@@ -44,33 +44,47 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
         # Tables as large as there are pairs to count, so that small blocks and late passes cost little.
         bits = min(_SLOT_BITS, max(8, len(places).bit_length()))
         slots = 1 << bits
-        named, rank = np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
-        a, b = symbols[places], symbols[places + 1]
-        slot = ((a * left + b * right) >> np.uint32(32 - bits)).astype(np.int64)
-        often = np.bincount(slot, minlength=slots)[slot] >= min_count
+        slot = symbols[places + 1] * right
+        slot += symbols[places] * left
+        slot = (slot >> np.uint32(32 - bits)).astype(np.int64)
+        often = (np.bincount(slot, minlength=slots) >= min_count)[slot]
         live[places[~often]] = False
-        places, slot, key = places[often], slot[often], a[often].astype(np.uint64) << np.uint64(32) | b[often]
+        often = np.flatnonzero(often)
+        places = places[often]
+        slot = slot[often]
+        key = symbols[places].astype(np.uint64)
+        key <<= np.uint64(32)
+        key |= symbols[places + 1]
         # Where two pairs share a slot, one of them waits for a later pass.
+        named = np.zeros(slots, np.uint64)
         named[slot] = key
         own = named[slot] == key
-        places, slot = places[own], slot[own]
+        del key
+        if not own.all():
+            places, slot = places[own], slot[own]
         counts = np.bincount(slot, minlength=slots)
-        often = counts[slot] >= min_count
+        often = (counts >= min_count)[slot]
         live[places[~often]] = False
-        places, slot = places[often], slot[often]
+        often = np.flatnonzero(often)
+        places = places[often]
+        slot = slot[often]
         if not len(places):
             continue
         found = np.flatnonzero(counts >= min_count)
         found = found[np.argsort(-counts[found], kind="stable")]
-        rank[found] = np.arange(len(found))
-        level = 2 * rank[slot]
+        level = np.zeros(slots, np.int32)
+        level[found] = 2 * np.arange(len(found))
+        level = level[slot]
+        del slot, often, own
         beside = np.diff(places) == 1
         # Runs of one repeated symbol: every other pair, from the left.
         same = np.append(False, beside & (level[1:] == level[:-1]))
-        if same.any():
-            at = np.arange(len(same))
-            level += ((at - np.maximum.accumulate(np.where(same, 0, at))) % 2).astype(np.int32)
+        if len(run := np.flatnonzero(same)):
+            at = np.arange(len(run))
+            begins = np.append(True, np.diff(run) > 1)
+            level[run] += (at - np.maximum.accumulate(np.where(begins, at, 0)) + 1) % 2
         first = np.append(True, ~beside | (level[1:] < level[:-1])) & np.append(~beside | (level[:-1] < level[1:]), True)
+        first = np.flatnonzero(first)
         chosen, pair = places[first], level[first] // 2
         worth = np.bincount(pair, minlength=len(found)) >= min_count // 2
         chosen, pair = chosen[worth[pair]], pair[worth[pair]]
@@ -82,18 +96,38 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
             live[changed] = ~last[changed]
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
+        keep = np.flatnonzero(keep)
         symbols, last, live = symbols[keep], last[keep], live[keep]
         live[-1:] = False
     flat = np.concatenate(rules) if rules else np.zeros(0, np.uint64)
     return symbols, last, np.stack([flat >> np.uint64(32), flat & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
 
 
+def _layers(first_rule: int, rules: np.ndarray) -> Iterator[slice]:
+    """Cut the rules into runs that refer only to ids and to rules of earlier runs."""
+    newest = rules.max(1, initial=0).astype(np.int64) - first_rule
+    start = 0
+    while start < len(rules):
+        inside = newest[start:] >= start
+        stop = start + int(inside.argmax()) if inside.any() else len(rules)
+        yield slice(start, stop)
+        start = stop
+
+
+def _sizes(first_rule: int, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """How many ids each symbol stands for, by the lengths of the rules."""
+    sizes = np.ones(symbols.shape, np.int64)
+    rule = symbols >= first_rule
+    sizes[rule] = lengths[symbols[rule].astype(np.int64) - first_rule]
+    return sizes
+
+
 def expansion_lengths(first_rule: int, rules: np.ndarray) -> np.ndarray:
     """How many ids each rule stands for."""
-    lengths: list[int] = []
-    for a, b in rules.tolist():
-        lengths.append((lengths[a - first_rule] if a >= first_rule else 1) + (lengths[b - first_rule] if b >= first_rule else 1))
-    return np.array(lengths, np.uint32)
+    lengths = np.zeros(len(rules), np.uint32)
+    for layer in _layers(first_rule, rules):
+        lengths[layer] = _sizes(first_rule, lengths, rules[layer]).sum(1)
+    return lengths
 
 
 class Grammar:
@@ -101,19 +135,18 @@ class Grammar:
 
     def __init__(self, first_rule: int, rules: np.ndarray):
         self.first, self.rules = first_rule, rules
-        texts: list[np.ndarray] = []
-        for a, b in rules.tolist():
-            texts.append(np.concatenate([texts[x - first_rule] if x >= first_rule else np.array([x], np.uint32) for x in (a, b)]))
-        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.lengths = expansion_lengths(first_rule, rules).astype(np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.ids = np.concatenate([*texts, np.zeros(0, np.uint32)])
+        self.ids = np.zeros(int(self.lengths.sum()), np.uint32)
+        for layer in _layers(first_rule, rules):
+            ids = self.expand(rules[layer].ravel())
+            # The rules of a layer lie side by side.
+            begin = int(self.starts[layer.start])
+            self.ids[begin: begin + len(ids)] = ids
 
     def sizes(self, symbols: np.ndarray) -> np.ndarray:
         """How many ids each symbol stands for."""
-        sizes = np.ones(len(symbols), np.int64)
-        rule = symbols >= self.first
-        sizes[rule] = self.lengths[symbols[rule].astype(np.int64) - self.first]
-        return sizes
+        return _sizes(self.first, self.lengths, symbols)
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
         """The ids that symbols stand for."""
@@ -128,10 +161,7 @@ class Grammar:
 
 def read_range(first_rule: int, rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` of a sequence, expanding only the symbols and rules that hold them."""
-    sizes = np.ones(len(symbols), np.int64)
-    inside = symbols >= first_rule
-    sizes[inside] = lengths[symbols[inside].astype(np.int64) - first_rule]
-    ends = np.cumsum(sizes)
+    ends = np.cumsum(_sizes(first_rule, lengths, symbols))
     a, b = np.searchsorted(ends, [start, stop - 1], "right")
     work, ids = symbols[a: b + 1].tolist()[::-1], []
     while work:

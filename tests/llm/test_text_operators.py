@@ -117,6 +117,11 @@ def peak_memory(work) -> int:
     return peak
 
 
+def test_replacing_pairs_takes_little_memory():
+    ids = (np.random.default_rng(5).zipf(1.3, 1_000_000) % 50_000).astype(np.uint32)
+    assert peak_memory(lambda: grammar.compress(ids, np.zeros(len(ids), bool), 60_000)) < 70 * len(ids)
+
+
 def test_encoding_takes_little_memory():
     rng = np.random.default_rng(5)
     texts = pa.array([" ".join(f"w{x}" for x in rng.integers(0, 3000, 1000)) for _ in range(500)])
