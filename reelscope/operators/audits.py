@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,29 +116,64 @@ def rating_distribution(accepted: DataFrame) -> DataFrame:
     return counts.select("field", "value", "n", (F.col("n") / total).cast("double").alias("share"))
 
 
+def _value_counts(rows: np.ndarray) -> np.ndarray:
+    """Add up rows of ``video, missing, value, count`` that differ only in their count, in ascending order."""
+    rows = rows[:, np.lexsort(rows[2::-1])]
+    first = np.flatnonzero(np.append(True, (rows[:3, 1:] != rows[:3, :-1]).any(0)))
+    return np.vstack([rows[:3, first], np.add.reduceat(rows[3], first)])
+
+
+def _pair_sums(counts: np.ndarray) -> tuple[int, int, int, float]:
+    """Pairs of equal values, of different ones, of a value and a NULL, and the sum of all differences."""
+    if not counts.shape[1]:
+        return 0, 0, 0, 0.0
+    video, missing, value, n = counts
+    first = np.flatnonzero(np.append(True, video[1:] != video[:-1]))
+    own = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(video))))
+    known = np.where(missing == 0, n, 0)
+    total = np.add.reduceat(known, first)[own]
+    reached = np.cumsum(known)
+    reached -= (reached - known)[first][own]
+    # Each step between neighbouring values counts for all pairs on both sides of it.
+    steps = np.diff(value.astype(float)) * reached[:-1] * (total - reached)[:-1]
+    return (int((known * (known - 1) // 2).sum()), int((known * (reached - known)).sum()),
+            int(((n - known) * total).sum()), float(steps.sum()))
+
+
+def _rescored_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row of pair sums for each numeric field, from answers sorted by video.
+
+    Of a video that goes on in the next batch, only the counts of its values are kept.
+    """
+    open_videos = [np.zeros((4, 0), np.int64) for _ in rubric.NUMERIC_FIELDS]
+    sums = [[] for _ in rubric.NUMERIC_FIELDS]
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        video = batch.column("video_id").to_numpy()
+        for i, field in enumerate(rubric.NUMERIC_FIELDS):
+            values = batch.column(field)
+            rows = np.vstack([video, values.is_null().to_numpy(zero_copy_only=False), values.fill_null(0).to_numpy(), np.ones(len(video), np.int64)])
+            counts = _value_counts(np.hstack([open_videos[i], rows]))
+            ended = np.searchsorted(counts[0], video[-1])
+            sums[i].append(_pair_sums(counts[:, :ended]))
+            open_videos[i] = counts[:, ended:]
+    for own, counts in zip(sums, open_videos):
+        own.append(_pair_sums(counts))
+    columns = zip(*[map(sum, zip(*own)) for own in sums])
+    yield pa.RecordBatch.from_arrays([pa.array(rubric.NUMERIC_FIELDS), *map(pa.array, columns)], ["field", "same", "unlike", "missing", "difference"])
+
+
 def rescore_consistency(accepted: DataFrame) -> DataFrame:
     """How far answers for the same video agree, per numeric field, over all pairs of answers.
 
-    Pairs are counted from the distinct values of a video, in order, and never listed: a value that occurs
-    ``n`` times pairs with itself and with everything before it. NULLs come last, so what stands before
-    them are the values they miss. Fields without a pair have NULL rates.
+    Pairs are counted from the distinct values of a video, in order, and never listed. An answer stays one
+    row until its video is counted, so a task holds little more than the ratings themselves. Fields without
+    a pair have NULL rates.
     """
-    long = accepted.select("video_id", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in rubric.NUMERIC_FIELDS
-    ])).alias("_v")).select("video_id", "_v.field", "_v.value")
-    counts = long.groupBy("video_id", "field", "value").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("video_id", "field").orderBy(F.asc_nulls_last("value")).rowsBetween(
-        Window.unboundedPreceding, -1)
-    value, n = F.col("value").cast("double"), F.col("n")
-    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
-    total_before = F.coalesce(F.sum(n * value).over(earlier), F.lit(0.0))
-    same = F.when(value.isNotNull(), (n * (n - 1) / 2).cast("long")).otherwise(0)
-    found = counts.select(
-        "field", same.alias("same"),
-        F.when(value.isNotNull(), n * before).otherwise(0).alias("unlike"),
-        F.when(value.isNull(), n * before).otherwise(0).alias("missing"),
-        F.when(value.isNotNull(), n * (value * before - total_before)).otherwise(0.0).alias("difference"),
-    ).groupBy("field").agg(*[F.sum(c).alias(c) for c in ("same", "unlike", "missing", "difference")])
+    answers = accepted.select("video_id", *rubric.NUMERIC_FIELDS).repartition("video_id").sortWithinPartitions("video_id")
+    found = answers.mapInArrow(_rescored_pairs, "field string, same long, unlike long, missing long, difference double")
+    found = found.groupBy("field").agg(*[F.sum(c).alias(c) for c in ("same", "unlike", "missing", "difference")])
     fields = accepted.sparkSession.createDataFrame([(f,) for f in rubric.NUMERIC_FIELDS], "field string")
     pairs = F.coalesce(F.col("same") + F.col("unlike"), F.lit(0))
     some = F.when(pairs > 0, pairs)
