@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from reelscope.operators import profiles
 from reelscope.operators.labels import matches, rating_calibration
 from reelscope.plans import approx, engagement, labels
 from reelscope.sources.media import list_objects
@@ -104,6 +105,22 @@ def test_bootstrap_interval_brackets_the_estimate(spark, sf001):
     assert row["lower"] <= row["rho"] <= row["upper"] and row["replicates"] == 40
 
 
+def test_resampled_correlations_equal_ranks_of_repeated_points(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, float(rng.integers(1, 6)), float(y)) for i, y in enumerate([*rng.integers(0, 900, 2500), *[7] * 2500])]
+    points = spark.createDataFrame(rows, "video_id long, x double, y double")
+    draw = F.pmod(F.xxhash64("video_id", "b", F.lit(11)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(2))).alias("b")).select("*", draw.alias("u")).toPandas()
+    chance = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+    want = {0: points.toPandas()} | {b + 1: own.loc[own.index.repeat([sum(u >= chance) for u in own["u"]])] for b, own in drawn.groupby("b")}
+    got = {r["b"]: r for r in profiles._resampled_rhos(points, 3, 11).collect()}
+    assert sorted(got) == sorted(want)
+    for b, own in want.items():
+        assert got[b]["n"] == len(own) and abs(got[b]["rho"] - own["x"].rank().corr(own["y"].rank())) < 1e-9
+    for constant in ("x", "y"):
+        assert {r["rho"] for r in profiles._resampled_rhos(points.withColumn(constant, F.lit(2.0)), 3, 11).collect()} == {None}
+
+
 def test_consensus_is_a_weighted_mean_of_labels(spark, sf001):
     rows = labels.rater_consensus(spark, sf001).collect()
     assert rows and all(1 <= r["consensus"] <= 10 or r["consensus"] <= 0 for r in rows if r["consensus"] is not None)
