@@ -95,6 +95,9 @@ def twist_themes(snapshot: DataFrame, current: DataFrame, k: int = 12) -> DataFr
 
     Videos without metadata count as videos, but have no engagement.
     """
+    shared_dir(current.sparkSession)
+    # Parsed once, for the themes and for their ratings.
+    current = current.select("video_id", rubric.TEXT_FIELD, "ai_unexpectedness_rating").checkpoint()
     themes, terms = video_themes(current, k)
     rated = themes.join(current.select("video_id", "ai_unexpectedness_rating"), "video_id")
     videos = rated.join(snapshot.select("video_id", *(c for _, c in rubric.MEASURES)), "video_id", "left")

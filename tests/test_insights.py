@@ -214,3 +214,20 @@ def test_planted_themes_are_found_again(spark):
     compared = {r["theme"]: r for r in themes.twist_themes(snapshot, current, k=4).collect()}
     assert [compared[theme[i]]["mean_plays"] for i in range(4)] == [0, 100, 200, 300] and compared[0]["terms"] == []
     assert themes.twist_themes(snapshot, current.limit(0)).count() == 0
+
+
+def test_themes_read_the_answers_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    # Descriptions are made up for the test.
+    columns = f"video_id long, {rubric.TEXT_FIELD} string, ai_unexpectedness_rating long"
+    rows = [(i, ["the cat jumps", "a cake falls", "cars float away"][i % 3], 3) for i in range(60)]
+    current = spark.createDataFrame(rows, columns).mapInArrow(seen, columns)
+    snapshot = spark.createDataFrame([(1, 5, 1, 1, 1)], "video_id long, video_plays long, video_likes long, video_shares long, video_comments long")
+    assert sum(r["videos"] for r in themes.twist_themes(snapshot, current, k=3).collect()) == 60
+    assert read.value == 60
