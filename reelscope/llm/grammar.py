@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,47 @@ BLOCKS = ("part long, start long, n_tokens long, doc_ids binary, doc_tokens bina
 MIN_COUNT = 4
 
 _SLOT_BITS = 21
+_SPAN = 1 << 17  # entries looked at together
 _LEFT, _RIGHT = 0x9E3779B1, 0x85EBCA77
 
 
+def _spans(*arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Short stretches of equally long arrays, as views, so that what is computed from them takes little memory."""
+    for a in range(0, len(arrays[0]), _SPAN):
+        yield [x[a: a + _SPAN] for x in arrays]
+
+
+def _squeeze(fits: Callable[..., np.ndarray], *arrays: np.ndarray) -> list[np.ndarray]:
+    """Move the entries for which ``fits`` holds to the front of the arrays; returns these front parts."""
+    n = 0
+    for parts in _spans(*arrays):
+        chosen = fits(*parts)
+        count = np.count_nonzero(chosen)
+        if count < 0.9 * len(chosen):
+            # Numpy copies long runs faster by their marks, scattered entries by their places.
+            chosen = np.flatnonzero(chosen)
+        for whole, part in zip(arrays, parts):
+            whole[n: n + count] = part[chosen]
+        n += count
+    return [x[:n] for x in arrays]
+
+
+def _apart(places: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places to replace, none beside another, and the number of the pair at each.
+
+    ``level`` is twice the number of the pair at a place; of neighbours, the lower one wins.
+    """
+    beside = np.diff(places) == 1
+    # Runs of one repeated symbol: every other pair, from the left.
+    same = np.append(False, beside & (level[1:] == level[:-1]))
+    if len(run := np.flatnonzero(same)):
+        at = np.arange(len(run))
+        begins = np.append(True, np.diff(run) > 1)
+        level[run] += (at - np.maximum.accumulate(np.where(begins, at, 0)) + 1) % 2
+    first = np.append(True, ~beside | (level[1:] < level[:-1])) & np.append(~beside | (level[:-1] < level[1:]), True)
+    return places[first], level[first] // 2
+
+
 def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
              min_count: int = MIN_COUNT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs of neighbours by new symbols until no pair occurs ``min_count`` times.
@@ -38,54 +76,44 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
     live[-1:] = False
     rules: list[np.ndarray] = []
     made = turn = 0
-    while len(places := np.flatnonzero(live)):
+
+    def keys(at: np.ndarray) -> np.ndarray:
+        return symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+
+    def frequent(at: np.ndarray, into: np.ndarray) -> np.ndarray:
+        fits = often[into]
+        live[at[~fits]] = False
+        return fits
+
+    while len(places := np.flatnonzero(live).astype(np.int32)):
         left, right = (np.uint32(x * (step * turn + 1) & 0xFFFFFFFF) for x, step in ((_LEFT, 2), (_RIGHT, 4)))
         turn += 1
         # Tables as large as there are pairs to count, so that small blocks and late passes cost little.
         bits = min(_SLOT_BITS, max(8, len(places).bit_length()))
         slots = 1 << bits
-        slot = symbols[places + 1] * right
-        slot += symbols[places] * left
-        slot = (slot >> np.uint32(32 - bits)).astype(np.int64)
-        often = (np.bincount(slot, minlength=slots) >= min_count)[slot]
-        live[places[~often]] = False
-        often = np.flatnonzero(often)
-        places = places[often]
-        slot = slot[often]
-        key = symbols[places].astype(np.uint64)
-        key <<= np.uint64(32)
-        key |= symbols[places + 1]
+        slot = np.empty(len(places), np.int32)
+        for at, into in _spans(places, slot):
+            into[:] = (symbols[at] * left + symbols[at + 1] * right) >> np.uint32(32 - bits)
+        often = np.bincount(slot, minlength=slots) >= min_count
+        places, slot = _squeeze(frequent, places, slot)
         # Where two pairs share a slot, one of them waits for a later pass.
         named = np.zeros(slots, np.uint64)
-        named[slot] = key
-        own = named[slot] == key
-        del key
-        if not own.all():
-            places, slot = places[own], slot[own]
+        for at, into in _spans(places, slot):
+            named[into] = keys(at)
+        places, slot = _squeeze(lambda at, into: named[into] == keys(at), places, slot)
         counts = np.bincount(slot, minlength=slots)
-        often = (counts >= min_count)[slot]
-        live[places[~often]] = False
-        often = np.flatnonzero(often)
-        places = places[often]
-        slot = slot[often]
+        often = counts >= min_count
+        places, slot = _squeeze(frequent, places, slot)
         if not len(places):
             continue
-        found = np.flatnonzero(counts >= min_count)
+        found = np.flatnonzero(often)
         found = found[np.argsort(-counts[found], kind="stable")]
         level = np.zeros(slots, np.int32)
         level[found] = 2 * np.arange(len(found))
         level = level[slot]
-        del slot, often, own
-        beside = np.diff(places) == 1
-        # Runs of one repeated symbol: every other pair, from the left.
-        same = np.append(False, beside & (level[1:] == level[:-1]))
-        if len(run := np.flatnonzero(same)):
-            at = np.arange(len(run))
-            begins = np.append(True, np.diff(run) > 1)
-            level[run] += (at - np.maximum.accumulate(np.where(begins, at, 0)) + 1) % 2
-        first = np.append(True, ~beside | (level[1:] < level[:-1])) & np.append(~beside | (level[:-1] < level[1:]), True)
-        first = np.flatnonzero(first)
-        chosen, pair = places[first], level[first] // 2
+        del slot
+        chosen, pair = _apart(places, level)
+        del places, level
         worth = np.bincount(pair, minlength=len(found)) >= min_count // 2
         chosen, pair = chosen[worth[pair]], pair[worth[pair]]
         rules.append(named[found[worth]])
@@ -96,8 +124,9 @@ def compress(ids: np.ndarray, last: np.ndarray, first_rule: int,
             live[changed] = ~last[changed]
         keep = np.ones(len(symbols), bool)
         keep[chosen + 1] = False
-        keep = np.flatnonzero(keep)
-        symbols, last, live = symbols[keep], last[keep], live[keep]
+        del chosen, pair, changed
+        symbols, last, live, _ = _squeeze(lambda *parts: parts[-1], symbols, last, live, keep)
+        del keep
         live[-1:] = False
     flat = np.concatenate(rules) if rules else np.zeros(0, np.uint64)
     return symbols, last, np.stack([flat >> np.uint64(32), flat & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
@@ -197,6 +226,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer: str | None = No
             last[ends] = True
             closed = np.full(len(last), end_id, np.uint32)
             closed[~last] = ids
+            del ids
             symbols, _, rules = compress(closed, last, first_rule, min_count)
             doc_ids = batch.column("doc_id")
             known = np.where(doc_ids.is_valid().to_numpy(zero_copy_only=False), doc_ids.fill_null(0).to_numpy(), np.iinfo(np.int64).min)

@@ -117,6 +117,13 @@ def peak_memory(work) -> int:
     return peak
 
 
+def test_frequent_pairs_take_little_memory():
+    ids = np.random.default_rng(5).zipf(1.3, 1 << 21).clip(max=50_000).astype(np.uint32)
+    last = np.zeros(len(ids), bool)
+    last[999::1000] = True
+    assert peak_memory(lambda: grammar.compress(ids, last, 50_001)) < 50 * len(ids)
+
+
 def test_replacing_pairs_takes_little_memory():
     ids = (np.random.default_rng(5).zipf(1.3, 1_000_000) % 50_000).astype(np.uint32)
     assert peak_memory(lambda: grammar.compress(ids, np.zeros(len(ids), bool), 60_000)) < 70 * len(ids)
